@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routegrid.config import SNAPSHOT_TOP_N, TOP_N
-from routegrid.operators import approx, cells, duplicates, ranking, windows
+from routegrid.operators import approx, boards, cells, duplicates, lateness, ranking, windows
 from routegrid.plans import pipelines
 from routegrid.schema import ROUTE_COLUMNS
 from routegrid.session import use_utc, work_dir
+from routegrid.sources import lines
 from routegrid.sources import rides as sources
 from routegrid.sources.sinks import read_ranked_csv
 
@@ -134,3 +135,105 @@ def distinct_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy routes per window from mergeable frequent-item summaries."""
     return approx.frequent_routes_approx(pipelines.routed_rides(_trips(spark, data_dir)))
+
+
+# --- the live job's lateness rule, as batch jobs -----------------------------
+
+
+def late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every in-grid ride with its micro-batch, watermark and acceptance."""
+    return lateness.late_rides(_trips(spark, data_dir))
+
+
+def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: rows, in-grid, accepted, late and the watermarks."""
+    return lateness.watermark_progress(_trips(spark, data_dir))
+
+
+def accepted_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and route, counts over accepted rides only."""
+    return lateness.accepted_route_counts(_trips(spark, data_dir))
+
+
+def late_loss_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window: rides counted and dropped as late by the live job."""
+    return lateness.late_loss_by_window(_trips(spark, data_dir))
+
+
+def live_updates_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch: accepted rides and windows updated."""
+    return lateness.live_updates_per_batch(_trips(spark, data_dir))
+
+
+def live_static_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows whose final live leaderboard differs from the static one."""
+    trips = _trips(spark, data_dir)
+    static = ranking.leaderboards(pipelines.window_route_counts(trips), TOP_N)
+    live = lateness.live_leaderboards(trips, TOP_N)
+    return lateness.live_static_differences(static, live, TOP_N)
+
+
+# --- the leaderboard update log ---------------------------------------------
+
+
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return sources.read_board_updates(spark, data_dir)
+
+
+def merge_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole update log in window, batch and write-time order."""
+    return boards.merge_update_log(_log(spark, data_dir))
+
+
+def latest_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest leaderboard of each window."""
+    return boards.latest_leaderboards(_log(spark, data_dir))
+
+
+def distinct_board_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The update log without retried copies."""
+    return boards.distinct_board_updates(_log(spark, data_dir))
+
+
+def board_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled slots of the newest leaderboards, one row each."""
+    return boards.board_entries(_log(spark, data_dir))
+
+
+def leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates where a window's leading route changed."""
+    return boards.leader_changes(_log(spark, data_dir))
+
+
+def format_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every update as a text line of the log format."""
+    return boards.format_update_log(_log(spark, data_dir))
+
+
+# --- raw CSV lines ------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return sources.read_trip_lines_table(spark, data_dir)
+
+
+def read_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient positional read of raw lines."""
+    return lines.read_trip_lines(_lines(spark, data_dir))
+
+
+def load_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the lines that pass the ingest check."""
+    return lines.load_trip_lines(_lines(spark, data_dir))
+
+
+def bad_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that fail the ingest check, with the reason."""
+    return lines.bad_trip_lines(_lines(spark, data_dir))
+
+
+def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw file: lines read, skipped, loaded and quarantined."""
+    return lines.ingest_file_summary(_lines(spark, data_dir))
