@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from routegrid.config import SNAPSHOT_TOP_N, TOP_N
 from routegrid.operators import approx, boards, cells, duplicates, lateness, ranking, windows
 from routegrid.plans import pipelines
-from routegrid.schema import ROUTE_COLUMNS
-from routegrid.session import use_utc, work_dir
-from routegrid.sources import lines
+from routegrid.schema import DELIVERED_RIDE_SCHEMA, ROUTE_COLUMNS, TRIP_LINES_SCHEMA
+from routegrid.session import shuffle_partitions, use_utc, work_dir
+from routegrid.sources import lines, replay
 from routegrid.sources import rides as sources
 from routegrid.sources.sinks import read_ranked_csv
+from routegrid.streaming import ingest, live, snapshot
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,3 +238,63 @@ def bad_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file: lines read, skipped, loaded and quarantined."""
     return lines.ingest_file_summary(_lines(spark, data_dir))
+
+
+# --- streams, replayed over the stored tables --------------------------------
+
+
+def _run_stream(spark: SparkSession, start) -> None:
+    """Starts a stream with state partitions sized to the cluster, and waits
+    until it has consumed every staged delivery."""
+    with shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
+        query = start()
+    query.awaitTermination()
+
+
+def frequent_routes_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job over trips replayed one delivery file per micro-batch;
+    returns every leaderboard update it logged."""
+    out = work_dir(spark, "frequent_routes_live")
+    staged = replay.stage_deliveries(_trips(spark, data_dir), f"{out}/deliveries")
+    stream = replay.stream_deliveries(spark, staged, DELIVERED_RIDE_SCHEMA)
+    _run_stream(spark, lambda: live.start_live_leaderboards(stream, out, f"{out}/checkpoint", TOP_N))
+    return live.read_live_log(spark, out)
+
+
+def live_latest_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the live job over all of trips, then reduces its log to the newest
+    leaderboard of every window."""
+    log = frequent_routes_live(spark, data_dir)
+    return boards.latest_leaderboards(log).select("batch_id", "window_start", "window_end", "top")
+
+
+def frequent_routes_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot job over trips replayed one delivery file per micro-batch;
+    returns the result published after the last batch."""
+    out = work_dir(spark, "frequent_routes_snapshot")
+    staged = replay.stage_deliveries(_trips(spark, data_dir), f"{out}/deliveries")
+    stream = replay.stream_deliveries(spark, staged, DELIVERED_RIDE_SCHEMA)
+    _run_stream(spark, lambda: snapshot.start_snapshot(stream, out, f"{out}/checkpoint", SNAPSHOT_TOP_N))
+    return snapshot.read_snapshot(spark, out)
+
+
+def format_snapshot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot job publishing text lines; returns the last published text."""
+    out = work_dir(spark, "format_snapshot_lines")
+    staged = replay.stage_deliveries(_trips(spark, data_dir), f"{out}/deliveries")
+    stream = replay.stream_deliveries(spark, staged, DELIVERED_RIDE_SCHEMA)
+    text = f"{out}/text"
+    _run_stream(
+        spark, lambda: snapshot.start_snapshot(stream, out, f"{out}/checkpoint", SNAPSHOT_TOP_N, text_path=text)
+    )
+    return spark.read.text(text).select(F.col("value").alias("line"))
+
+
+def stream_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous ingest over trip_lines replayed one file per micro-batch;
+    returns the typed table after the last batch."""
+    out = work_dir(spark, "stream_trip_lines")
+    staged = replay.stage_deliveries(_lines(spark, data_dir), f"{out}/deliveries")
+    stream = replay.stream_deliveries(spark, staged, TRIP_LINES_SCHEMA)
+    _run_stream(spark, lambda: ingest.start_line_ingest(stream, out, f"{out}/checkpoint"))
+    return ingest.read_ingested(spark, out, "good")

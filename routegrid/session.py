@@ -60,3 +60,26 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, jpath = hadoop_fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+class shuffle_partitions:
+    """Temporarily sets ``spark.sql.shuffle.partitions``.
+
+    A streaming query fixes its state partitions at its first start, from the
+    session of that moment; this sizes them without changing the caller's
+    session for good.
+    """
+
+    def __init__(self, spark: SparkSession, n: int):
+        self.spark = spark
+        self.n = n
+        self.saved = None
+
+    def __enter__(self):
+        self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
+        return False
