@@ -100,3 +100,9 @@ def canonical(df: pd.DataFrame, columns=None, keep_order=False) -> list[tuple]:
         df = df[list(columns)]
     rows = [tuple(cell(v) for v in r) for r in df.itertuples(index=False)]
     return rows if keep_order else sorted(rows, key=repr)
+
+
+def canonical_rows(rows, keep_order=False) -> list[tuple]:
+    """Rows (Spark ``Row`` or DuckDB tuples) as sorted tuples of plain values."""
+    out = [tuple(cell(v) for v in r) for r in rows]
+    return out if keep_order else sorted(out, key=repr)

@@ -7,30 +7,36 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from helpers import canonical
+from helpers import canonical_rows
 from routegrid.plans import jobs
 
 SQL_DIR = Path(jobs.__file__).resolve().parent / "sql"
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 TABLES = ["trips", "trip_lines", "board_updates"]
+# Replays of a whole table as a stream of about a hundred deliveries take
+# minutes; their equivalence is tested on small deliveries elsewhere.
+STREAMS = {"frequent_routes_snapshot", "frequent_routes_live", "live_latest_leaderboards", "format_snapshot_lines", "stream_trip_lines"}
 
 
-def duck(data_dir: str, sql: str):
+def duck_rows(data_dir: str, sql: str, columns: list[str]):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con.sql(sql).df()
+    rel = con.sql(sql)
+    assert set(columns) <= set(rel.columns), (columns, rel.columns)
+    return rel.project(", ".join(f'"{c}"' for c in columns)).fetchall()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_query_equals_sql(spark, data_root, folder, name):
+    if name in STREAMS:
+        pytest.skip("stream replay; see test_sinks_and_streams and test_scenarios")
     data_dir = str(data_root / folder)
     if not Path(data_dir).exists():
         pytest.skip(f"{folder} not present")
-    got = getattr(jobs, name)(spark, data_dir).toPandas()
-    want = duck(data_dir, (SQL_DIR / f"{name}.sql").read_text())
-    assert list(want.columns) == list(got.columns) or set(got.columns) <= set(want.columns)
+    df = getattr(jobs, name)(spark, data_dir)
+    want = duck_rows(data_dir, (SQL_DIR / f"{name}.sql").read_text(), df.columns)
     ordered = name == "merge_update_log"
-    assert canonical(got, got.columns, ordered) == canonical(want, got.columns, ordered)
+    assert canonical_rows(df.collect(), ordered) == canonical_rows(want, ordered)
