@@ -4,6 +4,11 @@
 task. Instead rows are range-partitioned on the sort key (equal keys always
 land in the same range), ranked inside each range, and shifted by the number
 of rows in all earlier ranges. The per-range counts are one row per range.
+
+Range boundaries come from a sample of the input, and the input's row order
+after a shuffle is not fixed, so two evaluations could draw different
+boundaries. Each row's range is therefore tagged and checkpointed once, and
+both the ranks and the counts read that one materialised copy.
 """
 
 from __future__ import annotations
@@ -11,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routegrid.session import ensure_checkpoint_dir
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Adds ``name``: 1 + the number of rows strictly before each row in ``order``.
@@ -19,7 +26,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

@@ -27,6 +27,10 @@ def sliding_windows(df: DataFrame, windows: Windows = DEFAULT_WINDOWS, time_col:
     ).drop("window")
 
 
+def window_end(start: Column, windows: Windows = DEFAULT_WINDOWS) -> Column:
+    return start + F.expr(f"INTERVAL {windows.size_minutes} MINUTES")
+
+
 def slide_unit(time_col: Column, windows: Windows = DEFAULT_WINDOWS) -> Column:
     """Start of the slide unit holding a time (the whole minute by default)."""
     if windows.slide_minutes == 1:
@@ -64,11 +68,16 @@ def window_counts(
     if windows.size_minutes % windows.slide_minutes == 0:
         units = unit_route_counts(rides, windows, keys)
         expanded = units.select(
-            F.window("unit", windows.size, windows.slide).alias("w"), *keys, "ride_count", "latest_dropoff"
+            F.window("unit", windows.size, windows.slide).start.alias("window_start"),
+            *keys,
+            "ride_count",
+            "latest_dropoff",
+        )
+        # The end follows from the start, so it is added after the shuffle.
+        counts = expanded.groupBy("window_start", *keys).agg(
+            F.sum("ride_count").alias("ride_count"), F.max("latest_dropoff").alias("latest_dropoff")
         )
-        return expanded.groupBy(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys
-        ).agg(F.sum("ride_count").alias("ride_count"), F.max("latest_dropoff").alias("latest_dropoff"))
+        return counts.withColumn("window_end", window_end(F.col("window_start"), windows))
     expanded = sliding_windows(rides.select(*keys, EVENT_TIME), windows)
     return expanded.groupBy("window_start", "window_end", *keys).agg(
         F.count(F.lit(1)).alias("ride_count"), F.max(EVENT_TIME).alias("latest_dropoff")

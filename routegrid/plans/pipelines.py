@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from routegrid.config import DEFAULT_GRID, DEFAULT_WINDOWS, TOP_N, Grid, Windows
 from routegrid.operators.cells import in_grid_rides

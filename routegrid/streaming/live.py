@@ -27,8 +27,6 @@ meet in one task before they are cut to N.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,8 +41,6 @@ from routegrid.session import path_exists, remove_own_folder
 from routegrid.sources.sinks import read_update_log, write_log_batch
 from routegrid.streaming.markers import read_marker, write_marker
 
-EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
-
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),

@@ -18,14 +18,18 @@ TABLES = ["trips", "trip_lines", "board_updates"]
 STREAMS = {"frequent_routes_snapshot", "frequent_routes_live", "live_latest_leaderboards", "format_snapshot_lines", "stream_trip_lines"}
 
 
-def duck_rows(data_dir: str, sql: str, columns: list[str]):
+# Results of hundreds of thousands of flat, non-null rows: compared inside Spark.
+LARGE = {"route_window_counts", "route_ranks", "accepted_route_counts"}
+
+
+def duck_relation(data_dir: str, sql: str, columns: list[str]):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     rel = con.sql(sql)
     assert set(columns) <= set(rel.columns), (columns, rel.columns)
-    return rel.project(", ".join(f'"{c}"' for c in columns)).fetchall()
+    return con, rel.project(", ".join(f'"{c}"' for c in columns))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -37,6 +41,11 @@ def test_query_equals_sql(spark, data_root, folder, name):
     if not Path(data_dir).exists():
         pytest.skip(f"{folder} not present")
     df = getattr(jobs, name)(spark, data_dir)
-    want = duck_rows(data_dir, (SQL_DIR / f"{name}.sql").read_text(), df.columns)
+    con, rel = duck_relation(data_dir, (SQL_DIR / f"{name}.sql").read_text(), df.columns)
+    if name in LARGE:
+        want = spark.createDataFrame(rel.df(), schema=df.schema)
+        assert df.count() == want.count()
+        assert df.exceptAll(want).count() == 0 and want.exceptAll(df).count() == 0
+        return
     ordered = name == "merge_update_log"
-    assert canonical_rows(df.collect(), ordered) == canonical_rows(want, ordered)
+    assert canonical_rows(df.collect(), ordered) == canonical_rows(rel.fetchall(), ordered)
