@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegrid.config import DEFAULT_GRID, Grid
+from routegrid.functions.columns import computed_once
 from routegrid.functions.grid import cell_columns, coordinates_usable, in_grid
 from routegrid.schema import ROUTE_COLUMNS
 
@@ -17,8 +18,12 @@ COORDINATES = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "drop
 
 
 def assign_cells(rides: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Adds pickup_row, pickup_col, dropoff_row, dropoff_col to every ride."""
-    return rides.withColumns(cell_columns(grid))
+    """Adds pickup_row, pickup_col, dropoff_row, dropoff_col to every ride.
+
+    The indexes are computed once per row, so the grid filter and the reject
+    reasons that follow read them instead of repeating the guarded arithmetic.
+    """
+    return computed_once(rides, rides.columns, [c.alias(n) for n, c in cell_columns(grid).items()])
 
 
 def trip_cells(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
