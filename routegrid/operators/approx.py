@@ -3,12 +3,12 @@
 Distinct routes: one HyperLogLog sketch per slide unit (minute), unioned over
 the units of each window, so raw rides are never expanded into windows.
 
-Heavy routes: every input partition keeps a Misra-Gries summary of at most
-``k`` counters per window, which undercounts any route by at most
-``n_p / (k + 1)`` (``n_p`` = the partition's rides in that window). Summed
-over partitions the estimate ``est`` satisfies ``c - n/(k+1) <= est <= c``,
-so with ``k >= 1/eps`` the error is below ``eps * n`` and only ``k`` rows per
-window and partition cross the shuffle, however many routes there are.
+Heavy routes: every batch of input rows becomes a Misra-Gries summary of at
+most ``k`` counters per window, which undercounts any route by at most
+``n_b / (k + 1)`` (``n_b`` = the batch's rides in that window). Summed over
+batches the estimate ``est`` satisfies ``c - n/(k+1) <= est <= c``, so with
+``k >= 1/eps`` the error is below ``eps * n`` and only ``k`` rows per window
+and batch cross the shuffle, however many routes there are.
 """
 
 from __future__ import annotations
@@ -57,24 +57,23 @@ def _misra_gries(counts: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def _summaries(k: int, size_us: int, slide_us: int):
+    """Each Arrow batch becomes its own summary of at most ``k`` counters per
+    window; summaries merge by addition, and their errors add up to at most
+    the window's rides over ``k + 1``."""
     steps = size_us // slide_us
     keys = ["w", *ROUTE_COLUMNS]
+    offsets = np.arange(steps, dtype="int64") * slide_us
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
         for pdf in batches:
             if pdf.empty:
                 continue
             unit = pdf["unit_us"].to_numpy()
-            starts = np.repeat(unit, steps) - np.tile(np.arange(steps, dtype="int64") * slide_us, len(pdf))
-            expanded = pd.DataFrame({"w": starts, "n": np.repeat(pdf["n"].to_numpy(), steps)})
+            expanded = pd.DataFrame({"w": (unit[:, None] - offsets[None, :]).ravel(), "n": np.repeat(pdf["n"].to_numpy(), steps)})
             for c in ROUTE_COLUMNS:
                 expanded[c] = np.repeat(pdf[c].to_numpy(), steps)
-            if summary is not None:
-                expanded = pd.concat([summary, expanded], ignore_index=True)
-            summary = _misra_gries(expanded.groupby(keys, as_index=False, sort=False)["n"].sum(), k)
-        if summary is not None and not summary.empty:
-            yield summary[keys + ["n"]]
+            counts = expanded.groupby(keys, as_index=False, sort=False)["n"].sum()
+            yield _misra_gries(counts, k)[keys + ["n"]]
 
     return summarise
 
@@ -91,7 +90,7 @@ def frequent_routes_approx(
     k = int(math.ceil(1.0 / eps))
     slide_us = windows.slide_minutes * 60_000_000
     size_us = windows.size_minutes * 60_000_000
-    # Per partition: rides of the same unit and route become one weighted item.
+    # Rides of the same slide unit and route become one weighted item.
     units = rides.select(
         F.unix_micros(slide_unit(F.col("dropoff_datetime"), windows)).alias("unit_us"), *ROUTE_COLUMNS
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from routegrid.config import DEFAULT_GRID, DEFAULT_WINDOWS, LATE_DELAY_MINUTES, TOP_N, Grid, Windows
 from routegrid.operators.cells import in_grid_rides
 from routegrid.operators.ranking import leaderboards, padding_slot
-from routegrid.operators.windows import route_window_counts, slide_unit
+from routegrid.operators.windows import route_window_counts, slide_unit, window_end
 from routegrid.schema import ROUTE_COLUMNS
 
 EPOCH = _dt.datetime(1970, 1, 1)
@@ -207,3 +207,52 @@ def live_static_differences(
         changed.cast("int").alias("changed_slots"),
     )
     return out.where(F.col("changed_slots") > 0)
+
+
+def static_and_live_counts(
+    trips: DataFrame, grid: Grid = DEFAULT_GRID, windows: Windows = DEFAULT_WINDOWS, delay_minutes: int = LATE_DELAY_MINUTES
+) -> DataFrame:
+    """Per window and route, in one aggregation: counts over all in-grid rides
+    (``ride_count``, ``latest_dropoff``) and over accepted ones only
+    (``accepted_count``, ``accepted_latest``)."""
+    judged = late_rides(trips, grid, delay_minutes)
+    unit = slide_unit(F.col("dropoff_datetime"), windows).alias("unit")
+    units = judged.groupBy(unit, *ROUTE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("ride_count"),
+        F.max("dropoff_datetime").alias("latest_dropoff"),
+        F.count(F.when(F.col("accepted"), True)).alias("accepted_count"),
+        F.max(F.when(F.col("accepted"), F.col("dropoff_datetime"))).alias("accepted_latest"),
+    )
+    expanded = units.select(
+        F.window("unit", windows.size, windows.slide).start.alias("window_start"),
+        *ROUTE_COLUMNS,
+        "ride_count",
+        "latest_dropoff",
+        "accepted_count",
+        "accepted_latest",
+    )
+    counts = expanded.groupBy("window_start", *ROUTE_COLUMNS).agg(
+        F.sum("ride_count").alias("ride_count"),
+        F.max("latest_dropoff").alias("latest_dropoff"),
+        F.sum("accepted_count").alias("accepted_count"),
+        F.max("accepted_latest").alias("accepted_latest"),
+    )
+    return counts.withColumn("window_end", window_end(F.col("window_start"), windows))
+
+
+def static_vs_live(trips: DataFrame, n: int = TOP_N, **params) -> DataFrame:
+    """Windows whose live leaderboard (accepted rides) differs from the static
+    one (all in-grid rides); both come from one shared aggregation."""
+    counts = static_and_live_counts(trips, **params)
+    static = leaderboards(counts.select("window_start", "window_end", *ROUTE_COLUMNS, "ride_count", "latest_dropoff"), n)
+    live = leaderboards(
+        counts.where(F.col("accepted_count") > 0).select(
+            "window_start",
+            "window_end",
+            *ROUTE_COLUMNS,
+            F.col("accepted_count").alias("ride_count"),
+            F.col("accepted_latest").alias("latest_dropoff"),
+        ),
+        n,
+    )
+    return live_static_differences(static, live, n)

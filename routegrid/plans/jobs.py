@@ -168,10 +168,7 @@ def live_updates_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_static_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows whose final live leaderboard differs from the static one."""
-    trips = _trips(spark, data_dir)
-    static = ranking.leaderboards(pipelines.window_route_counts(trips), TOP_N)
-    live = lateness.live_leaderboards(trips, TOP_N)
-    return lateness.live_static_differences(static, live, TOP_N)
+    return lateness.static_vs_live(_trips(spark, data_dir), TOP_N)
 
 
 # --- the leaderboard update log ---------------------------------------------

@@ -115,3 +115,15 @@ def test_heavy_routes_meet_their_error_bound(spark, small_dir):
         c10 = sorted(cs, reverse=True)[9] if len(cs) >= 10 else 0
         must = [k for k, v in exact.items() if k[0] == w and v >= c10 + 2 * eps * totals[w]]
         assert set(must) <= returned.get(w, set())
+
+
+def test_shared_aggregation_equals_separate_leaderboards(spark, data_root):
+    from routegrid.operators.ranking import leaderboards as boards
+
+    trips = read_trips(spark, str(data_root / "odd"))
+    shared = lateness.static_vs_live(trips)
+    separate = lateness.live_static_differences(
+        boards(pipelines.window_route_counts(trips)), lateness.live_leaderboards(trips)
+    )
+    assert shared.count() > 0
+    assert shared.exceptAll(separate).count() == 0 and separate.exceptAll(shared).count() == 0
