@@ -40,6 +40,13 @@ def rank_routes(counts: DataFrame, partition: list[str] | None = None, name: str
     return counts.withColumn(name, F.rank().over(_score_window(partition)))
 
 
+def rank_all_routes(counts: DataFrame, partition: list[str] | None = None, name: str = "route_rank") -> DataFrame:
+    """:func:`rank_routes` without a cut, for windows of any size: a window's
+    routes are spread over several range partitions instead of one task."""
+    partition = ["window_start"] if partition is None else partition
+    return global_rank(counts, score_order(), name, within=partition)
+
+
 def top_routes(counts: DataFrame, n: int = TOP_N, partition: list[str] | None = None, name: str = "route_rank") -> DataFrame:
     """Top ``n`` per window with ties kept: may give more than ``n`` rows."""
     return rank_routes(counts, partition, name).where(F.col(name) <= F.lit(n))

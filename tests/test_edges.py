@@ -139,3 +139,15 @@ def test_empty_input_keeps_the_schema(spark, value):
     out = frequent_routes(empty)
     assert out.count() == 0
     assert out.columns == ["window_start", "window_end", "pickup_row", "pickup_col", "dropoff_row", "dropoff_col", "latest_dropoff", "ride_count", "route_rank"]
+
+
+def test_rank_within_groups_spread_over_ranges(spark):
+    from pyspark.sql import Window
+
+    # One large group and several small ones, ranked with many more ranges than groups.
+    rows = [(0 if i % 3 else i % 5, i % 13, (i * 7) % 17) for i in range(900)]
+    df = spark.createDataFrame(rows, "g int, a int, b int")
+    order = [F.desc("a"), F.desc("b")]
+    ranked = global_rank(df, order, "r", partitions=16, within=["g"])
+    brute = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(ranked.collect()) == sorted(brute.collect())
