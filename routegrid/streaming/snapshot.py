@@ -5,12 +5,11 @@ Running counts per window and route live in Spark's checkpointed state store
 each micro-batch the whole published result, the top ``n`` routes with ties
 of every window, is replaced by a new version.
 
-Only windows touched by the batch are re-ranked. Scores only grow, so a
-route that was outside a window's top ``n`` and received no ride cannot
-enter it; the new top ``n`` of a touched window therefore follows from its
-previously published rows plus the batch's updated routes. Each batch costs
-work in proportion to what it changed and to the published result, not to
-the whole state.
+Scores only grow, so a route that was outside a window's top ``n`` and
+received no ride cannot enter it; the new top ``n`` of every window follows
+from its previously published rows plus the batch's updated routes. Each
+batch costs work in proportion to what it changed and to the published
+result, not to the whole state.
 
 Layout under the output folder: ``published/v=<batch>`` (Parquet, one
 complete version per batch), ``LATEST`` (the newest complete version), and
@@ -80,7 +79,7 @@ class SnapshotPublisher:
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
         previous = self._previous(spark, batch_id)
-        # The batch's updated groups are used three times: compute them once.
+        # The batch's updated groups are used twice: compute them once.
         changed = updated.select(
             "window_start", "window_end", *ROUTE_COLUMNS, "latest_dropoff", "ride_count"
         ).persist()
@@ -94,15 +93,13 @@ class SnapshotPublisher:
             self._own_versions.remove(v)
 
     def _publish(self, spark: SparkSession, previous: DataFrame, changed: DataFrame, batch_id: int) -> None:
-        touched = changed.select("window_start").distinct()
-        untouched = previous.join(touched, "window_start", "left_anti")
-        stale_free = (
-            previous.join(touched, "window_start", "left_semi")
-            .join(changed.select("window_start", *ROUTE_COLUMNS), ["window_start", *ROUTE_COLUMNS], "left_anti")
-            .drop("route_rank")
-        )
-        reranked = top_routes(stale_free.unionByName(changed), self.n).select(*RANKED_COLUMNS)
-        version = untouched.select(*RANKED_COLUMNS).unionByName(reranked)
+        # Published rows of routes the batch updated are stale; the rest keep
+        # their score. Re-ranking an untouched window over its own published
+        # rows reproduces its ranks, so one ranking over the union suffices.
+        kept = previous.join(
+            changed.select("window_start", *ROUTE_COLUMNS), ["window_start", *ROUTE_COLUMNS], "left_anti"
+        ).drop("route_rank")
+        version = top_routes(kept.unionByName(changed), self.n).select(*RANKED_COLUMNS)
         version.write.mode("overwrite").parquet(self.version_path(batch_id))
         write_marker(spark, f"{self.out}/LATEST", {"version": batch_id})
         if self.text_path:
