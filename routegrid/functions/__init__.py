@@ -1,0 +1 @@
+"""Column expressions: grid binning, text renderings, computing a column once per row."""

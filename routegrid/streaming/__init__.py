@@ -1,0 +1 @@
+"""Structured Streaming jobs: ranking snapshot, live leaderboards, line ingest."""
