@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from routegrid.functions.text import parse_window_label, window_label
 from routegrid.operators.ranking import order_results
-from routegrid.schema import ROUTE_COLUMNS, TOP_TYPE
+from routegrid.schema import ROUTE_COLUMNS, UPDATE_LOG_SCHEMA
+from routegrid.session import path_exists
 
 # Timestamps of written CSV keep microseconds, so a round trip is exact.
 CSV_OUT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -84,12 +85,7 @@ def write_log_batch(updates: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_update_log(spark: SparkSession, path: str) -> DataFrame:
-    """All part files of an update log as typed rows."""
-    df = spark.read.parquet(path)
-    return df.select(
-        F.col("batch_id").cast("bigint").alias("batch_id"),
-        "window_start",
-        "window_end",
-        "updated_at",
-        F.col("top").cast(TOP_TYPE).alias("top"),
-    )
+    """All part files of an update log as typed rows (empty before any batch)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], UPDATE_LOG_SCHEMA)
+    return spark.read.schema(UPDATE_LOG_SCHEMA).parquet(path).select(*UPDATE_LOG_SCHEMA.fieldNames())

@@ -60,3 +60,30 @@ def test_closed_windows_leave_the_state(spark):
 def ride_schema():
     from routegrid.schema import DELIVERED_RIDE_SCHEMA
     return DELIVERED_RIDE_SCHEMA
+
+
+def test_live_job_on_no_deliveries_gives_an_empty_typed_log(spark):
+    out = work_dir(spark, "empty-live")
+    staged = f"{out}/deliveries"
+    rides_df(spark, []).write.partitionBy("source_file").parquet(staged)
+    start_live_leaderboards(stream_deliveries(spark, staged, ride_schema()), out, f"{out}/cp", 10).awaitTermination()
+    log = read_live_log(spark, out)
+    assert log.count() == 0
+    assert log.columns == ["batch_id", "window_start", "window_end", "top", "updated_at"]
+
+
+def test_a_delivery_without_usable_rides_changes_no_leaderboard(spark):
+    def run(rows, name):
+        out = work_dir(spark, name)
+        staged = stage_deliveries(rides_df(spark, rows), f"{out}/deliveries")
+        start_live_leaderboards(stream_deliveries(spark, staged, ride_schema()), out, f"{out}/cp", 3).awaitTermination()
+        return read_live_log(spark, out).drop("updated_at")
+
+    a = [ride(at("00:10"), ROUTE_A, "f1"), ride(at("00:20"), ROUTE_B, "f3")]
+    gap = [ride(at("00:15"), (0.0, 0.0, 0.0, 0.0), "f2")]
+    with_gap = run(a + gap, "gap")
+    without = run(a, "no-gap")
+    # Batch ids shift by one after the empty delivery; the leaderboards do not change.
+    shifted = with_gap.withColumn("batch_id", F.when(F.col("batch_id") == 2, 1).otherwise(F.col("batch_id")))
+    assert with_gap.where("batch_id = 1").count() == 0
+    assert canonical_rows(shifted.collect()) == canonical_rows(without.collect())
