@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routegrid.config import DEFAULT_GRID, DEFAULT_WINDOWS, LATE_DELAY_MINUTES, TOP_N, Grid, Windows
-from routegrid.operators.cells import in_grid_rides
+from routegrid.operators.cells import assign_cells, in_grid_rides, usable
 from routegrid.operators.ranking import leaderboards, padding_slot
 from routegrid.operators.windows import route_window_counts, slide_unit, window_end
 from routegrid.schema import ROUTE_COLUMNS
@@ -42,23 +42,28 @@ def file_batches(trips: DataFrame) -> DataFrame:
 
 def batch_watermarks(trips: DataFrame, grid: Grid = DEFAULT_GRID, delay_minutes: int = LATE_DELAY_MINUTES) -> DataFrame:
     """Per delivered file: batch id, rows, in-grid rides, and the watermarks
-    before (``watermark``) and after (``next_watermark``) the batch."""
-    celled = in_grid_rides(trips.select("source_file", "dropoff_datetime", *_COORDS), grid)
-    per_file = trips.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_read"))
-    in_grid = celled.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("in_grid"), F.max("dropoff_datetime").alias("max_dropoff")
+    before (``watermark``) and after (``next_watermark``) the batch.
+
+    One scan and one aggregation per file give all three counts; one ordering
+    of the per-file rows gives both the batch number and the running maximum.
+    """
+    celled = assign_cells(trips.select("source_file", "dropoff_datetime", *_COORDS), grid)
+    ok = usable(grid)
+    per_file = celled.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(ok, True)).alias("in_grid"),
+        F.max(F.when(ok, F.col("dropoff_datetime"))).alias("max_dropoff"),
     )
-    files = file_batches(trips).join(per_file, "source_file").join(in_grid, "source_file", "left")
-    order = Window.orderBy("batch_id")
+    order = Window.orderBy("source_file")
     before = F.max("max_dropoff").over(order.rowsBetween(Window.unboundedPreceding, -1))
     through = F.max("max_dropoff").over(order.rowsBetween(Window.unboundedPreceding, 0))
     epoch = F.lit(EPOCH).cast("timestamp")
     wm = F.coalesce(before - _delay(delay_minutes), epoch)
-    return files.select(
-        "batch_id",
+    return per_file.select(
+        (F.row_number().over(order) - 1).cast("bigint").alias("batch_id"),
         "source_file",
         "rows_read",
-        F.coalesce("in_grid", F.lit(0)).alias("in_grid"),
+        "in_grid",
         wm.alias("watermark"),
         F.coalesce(through - _delay(delay_minutes), wm).alias("next_watermark"),
     )
