@@ -193,25 +193,10 @@ def live_static_differences(
     static_boards: DataFrame, live_boards: DataFrame, n: int = TOP_N
 ) -> DataFrame:
     """Windows whose live leaderboard differs from the static one, slot by slot."""
-    padding = F.array_repeat(padding_slot(), n)
-    joined = static_boards.alias("s").join(
+    joined = static_boards.join(
         live_boards.select("window_start", F.col("top").alias("live_top")), "window_start", "left"
     )
-    live_top = F.coalesce(F.col("live_top"), padding)
-    static_top = F.col("top")
-    changed = F.aggregate(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        F.lit(0),
-        lambda acc, i: acc + F.when(F.get(static_top, i) == F.get(live_top, i), 0).otherwise(1),
-    )
-    out = joined.select(
-        "window_start",
-        "window_end",
-        static_top.alias("static_top"),
-        live_top.alias("live_top"),
-        changed.cast("int").alias("changed_slots"),
-    )
-    return out.where(F.col("changed_slots") > 0)
+    return _differences(joined, n)
 
 
 def static_and_live_counts(
@@ -247,17 +232,54 @@ def static_and_live_counts(
 
 def static_vs_live(trips: DataFrame, n: int = TOP_N, **params) -> DataFrame:
     """Windows whose live leaderboard (accepted rides) differs from the static
-    one (all in-grid rides); both come from one shared aggregation."""
+    one (all in-grid rides).
+
+    Both leaderboards come from one aggregation and one ranking: every window
+    and route yields a static and (if it has accepted rides) a live
+    candidate, ranked per window and kind.
+    """
     counts = static_and_live_counts(trips, **params)
-    static = leaderboards(counts.select("window_start", "window_end", *ROUTE_COLUMNS, "ride_count", "latest_dropoff"), n)
-    live = leaderboards(
-        counts.where(F.col("accepted_count") > 0).select(
+    candidate = F.explode(
+        F.array(
+            F.struct(F.lit("static").alias("kind"), F.col("ride_count").alias("c"), F.col("latest_dropoff").alias("t")),
+            F.struct(F.lit("live").alias("kind"), F.col("accepted_count").alias("c"), F.col("accepted_latest").alias("t")),
+        )
+    )
+    both = (
+        counts.select("window_start", "window_end", *ROUTE_COLUMNS, candidate.alias("v"))
+        .where(F.col("v.c") > 0)
+        .select(
             "window_start",
             "window_end",
+            F.col("v.kind").alias("kind"),
             *ROUTE_COLUMNS,
-            F.col("accepted_count").alias("ride_count"),
-            F.col("accepted_latest").alias("latest_dropoff"),
-        ),
-        n,
+            F.col("v.c").alias("ride_count"),
+            F.col("v.t").alias("latest_dropoff"),
+        )
+    )
+    boards = leaderboards(both, n, group=["window_start", "window_end", "kind"])
+    paired = boards.groupBy("window_start", "window_end").agg(
+        F.first(F.when(F.col("kind") == "static", F.col("top")), ignorenulls=True).alias("top"),
+        F.first(F.when(F.col("kind") == "live", F.col("top")), ignorenulls=True).alias("live_top"),
+    )
+    return _differences(paired, n)
+
+
+def _differences(joined: DataFrame, n: int) -> DataFrame:
+    """From ``top`` (static) and ``live_top`` (null when nothing was accepted)."""
+    padding = F.array_repeat(padding_slot(), n)
+    live_top = F.coalesce(F.col("live_top"), padding)
+    static_top = F.col("top")
+    changed = F.aggregate(
+        F.sequence(F.lit(0), F.lit(n - 1)),
+        F.lit(0),
+        lambda acc, i: acc + F.when(F.get(static_top, i) == F.get(live_top, i), 0).otherwise(1),
+    )
+    out = joined.select(
+        "window_start",
+        "window_end",
+        static_top.alias("static_top"),
+        live_top.alias("live_top"),
+        changed.cast("int").alias("changed_slots"),
     )
-    return live_static_differences(static, live, n)
+    return out.where(F.col("changed_slots") > 0)

@@ -52,10 +52,13 @@ def top_routes(counts: DataFrame, n: int = TOP_N, partition: list[str] | None =
     return rank_routes(counts, partition, name).where(F.col(name) <= F.lit(n))
 
 
-def top_routes_exact(counts: DataFrame, n: int = TOP_N, keys: list[str] | None = None) -> DataFrame:
+def top_routes_exact(
+    counts: DataFrame, n: int = TOP_N, keys: list[str] | None = None, partition: list[str] | None = None
+) -> DataFrame:
     """At most ``n`` routes per window; full ties broken by the smaller route."""
     keys = ROUTE_COLUMNS if keys is None else keys
-    spec = Window.partitionBy("window_start").orderBy(*score_order(), *[F.asc(k) for k in keys])
+    partition = ["window_start"] if partition is None else partition
+    spec = Window.partitionBy(*partition).orderBy(*score_order(), *[F.asc(k) for k in keys])
     return counts.withColumn("position", F.row_number().over(spec)).where(F.col("position") <= F.lit(n))
 
 
@@ -94,7 +97,7 @@ def leaderboards(counts: DataFrame, n: int = TOP_N, group: list[str] | None = No
     rows before the array is formed.
     """
     group = ["window_start", "window_end"] if group is None else group
-    ranked = top_routes_exact(counts, n)
+    ranked = top_routes_exact(counts, n, partition=[c for c in group if c != "window_end"])
     boards = ranked.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.struct(F.col("position"), slot_struct().alias("slot")))).alias("ranked")
     )
