@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,27 +13,19 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, stream state and checkpoints.
 
-    Jobs cut lineage and keep stream checkpoints and state there. When the
-    setting is absent on a local master (tests, a laptop), a fresh folder is
-    created and registered; on a cluster the setting is required, because a
-    machine-local folder is not visible to the executors.
+    It is the one the session names in ``spark.checkpoint.dir``, or else the one
+    given to ``SparkContext.setCheckpointDir``. Executors and the driver must
+    all see it, so none is made up here when neither is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
         raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors"
+            "no shared work folder: set spark.checkpoint.dir when the session is built, "
+            "or call spark.sparkContext.setCheckpointDir with a folder that all executors see"
         )
-    root = tempfile.mkdtemp(prefix="routegrid-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
