@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routegrid.llm import benchmark_leaks, repeated_text, source_mix, token_counts, toxicity
+from routegrid.llm import benchmark_leaks, repeated_text, shingle_join, source_mix, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +23,11 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_mix.mixed_documents(_table(spark, data_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to 80 per cent."""
+    return shingle_join.similar_documents(_table(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated toxicity of every document, with labels held out for evaluation."""
     return toxicity.toxicity_by_document(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
