@@ -40,7 +40,7 @@ _ANCHOR = 50
 GROUP_BYTES = 1_000_000
 MOST_BYTES = 3_000_000
 
-_PIECE = "start long, windows int, anchor long, content long, twice boolean"
+_PIECE = "start: long, windows: int, anchor: long, content: long, twice: boolean"
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -80,25 +80,38 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return rows, starts - offsets[rows], windows, anchor[starts].view(np.int64), content.view(np.int64), twice
 
 
-def text_pieces(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """The pieces of every text: doc_id, start, windows, anchor and content (a hash)."""
+def text_anchors(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The anchors of every text's pieces: doc_id, anchor and twice."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
-            row, start, windows, anchor, content, twice = _pieces(data, offsets, length)
+            row, _, _, anchor, _, twice = _pieces(data, offsets, length)
             yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("doc_id").take(pa.array(row)),
-                    pa.array(start),
-                    pa.array(windows.astype(np.int32)),
-                    pa.array(anchor),
-                    pa.array(content),
-                    pa.array(twice.astype(bool)),
-                ],
-                names=["doc_id", "start", "windows", "anchor", "content", "twice"],
+                [rows.column("doc_id").take(pa.array(row)), pa.array(anchor), pa.array(twice.astype(bool))],
+                names=["doc_id", "anchor", "twice"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id long, {_PIECE}")
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, anchor long, twice boolean")
+
+
+def shared_pieces(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """doc_id, text and the pieces whose anchor is in the text's ``anchors``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_chunks(batches):
+            row, *columns = _pieces(data, offsets, length)
+            keep = np.isin(columns[2], rows.column("anchors").flatten().to_numpy(zero_copy_only=False))
+            start, windows, anchor, content, twice = (c[keep] for c in columns)
+            fields = [start, windows.astype(np.int32), anchor, content, twice.astype(bool)]
+            pieces = pa.StructArray.from_arrays([pa.array(f) for f in fields], ["start", "windows", "anchor", "content", "twice"])
+            bounds = np.searchsorted(row[keep], np.arange(rows.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), rows.column("text"), pa.ListArray.from_arrays(pa.array(bounds), pieces)],
+                names=["doc_id", "text", "pieces"],
+            )
+
+    schema = f"doc_id long, text string, pieces array<struct<{_PIECE}>>"
+    return texts.select("doc_id", "text", "anchors").mapInArrow(cut, schema)
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,12 +184,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Spans are byte ranges; they may touch or overlap."""
     ensure_checkpoint_dir(docs.sparkSession)
-    pieces = text_pieces(docs, length)
-    anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("any_twice"))
+    held = text_anchors(docs, length)
+    anchors = held.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("any_twice"))
     anchors = anchors.where("n > 1 or any_twice").select("anchor")
-    shared = pieces.join(anchors, "anchor")
-    listed = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "content", "twice")).alias("pieces"))
-    busy = docs.select("doc_id", "text").join(listed, "doc_id").checkpoint()
+    listed = held.select("doc_id", "anchor").join(anchors, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    busy = shared_pieces(docs.select("doc_id", "text").join(listed, "doc_id"), length).checkpoint()
 
     one = F.struct("doc_id", "start")
     found = busy.select("doc_id", F.inline("pieces"))
