@@ -11,7 +11,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routegrid.llm import benchmark_leaks, repeated_text, shingle_join, source_mix, token_counts, toxicity
+from routegrid.llm import (
+    benchmark_leaks,
+    katz_model,
+    licences,
+    nearest_vectors,
+    perspectives,
+    repeated_text,
+    shingle_join,
+    source_mix,
+    token_counts,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +59,23 @@ def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     which lies in the folder that the environment names in TOKENIZER_DIR."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), path, drops_white_space=True)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraphs that state a licence, with its family."""
+    return licences.find_licences(_table(spark, data_dir, "documents"))
+
+
+def rotated_dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dialogue rendered from each participant's perspective."""
+    return perspectives.rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_vectors.nearest_of_every_fiftieth(_table(spark, data_dir, "embeddings"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a backoff model of the others."""
+    return katz_model.scores_by_document(_table(spark, data_dir, "documents"))

@@ -40,10 +40,12 @@ from routegrid.session import ensure_checkpoint_dir
 
 WORDS = 5
 PERCENT = 80
-#: Shingles whose frequency orders them; which these are affects speed only.
-FREQUENT = 1 << 17
+#: Shingles are ordered by how many fall into their cell of this table; the
+#: order affects speed only, so the table need not grow with the corpus.
+CELLS = 1 << 20
+_STRIPE = 1 << 14
 #: A shingle shared by more nodes than this ties them together unchecked.
-PAIRED = 32
+PAIRED = 128
 BLOCK = 1024
 _COLUMNS = 4096
 _SKETCH_BITS = 4096
@@ -58,6 +60,21 @@ def _sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np
     return shingles >> np.uint64(16), row, np.bincount(row, minlength=rows)
 
 
+def _cell(shingles: np.ndarray) -> np.ndarray:
+    return ((shingles * _SALT) >> np.uint64(64 - int(CELLS).bit_length() + 1)).astype(np.int64)
+
+
+def _shingle_counts(summary: DataFrame) -> np.ndarray:
+    """Shingles of the whole corpus by cell."""
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(b, dtype=np.int32) for b in table["sketch"].to_pylist()], axis=0, dtype=np.int64)
+        return pa.table({"n": table["n"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    stripes = summary.where("node is null").groupBy("n").applyInArrow(add, "n long, counts binary").orderBy("n").collect()
+    return np.frombuffer(b"".join(bytes(r["counts"]) for r in stripes), dtype=np.int64) if stripes else np.zeros(CELLS, dtype=np.int64)
+
+
 def _nodes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every set."""
     mixed = (shingles * _SALT) ^ (shingles >> np.uint64(17))
@@ -76,40 +93,38 @@ def _sketch(shingles: np.ndarray) -> bytes:
 
 def shingle_sets(docs: DataFrame, n: int = WORDS) -> DataFrame:
     """Per document its set's size, node (a hash of the set) and sketch; beside
-    them rows without doc_id that count shingles frequent where they were read."""
+    them rows without node that hold shingle counts by cell, a stripe ``n`` each."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(CELLS, dtype=np.int32)
         for rows, data, offsets in text_chunks(batches):
-            shingles, row, sizes = _sets(data, offsets, n)
+            shingles, _, sizes = _sets(data, offsets, n)
+            cells += np.bincount(_cell(shingles), minlength=CELLS).astype(np.int32)
             bounds = np.concatenate([[0], np.cumsum(sizes)])
             node = _nodes(shingles, sizes)
             sketches = [_sketch(shingles[a:b]) for a, b in zip(bounds, bounds[1:])]
-            common, count = np.unique(shingles, return_counts=True)
-            often = count >= max(3, rows.num_rows // 200)
-            common, count = common[often].view(np.int64), count[often]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([rows.column("doc_id"), pa.nulls(len(common), pa.int64())]),
-                    pa.array(np.concatenate([sizes, count])),
-                    pa.array(np.concatenate([node, common])),
-                    pa.array(sketches + [None] * len(common), pa.binary()),
-                ],
+                [rows.column("doc_id"), pa.array(sizes), pa.array(node), pa.array(sketches, pa.binary())],
+                names=["doc_id", "n", "node", "sketch"],
+            )
+        if cells.any():
+            stripes = [c.tobytes() for c in cells.reshape(-1, _STRIPE)]
+            nothing = pa.nulls(len(stripes), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [nothing, pa.array(np.arange(len(stripes))), nothing, pa.array(stripes, pa.binary())],
                 names=["doc_id", "n", "node", "sketch"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n long, node long, sketch binary")
 
 
-def _first_shingles(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], n: int, percent: int) -> DataFrame:
+def _first_shingles(docs: DataFrame, counts: np.ndarray, n: int, percent: int) -> DataFrame:
     """(shingle, node, n) for the part of each set that similar sets must share."""
-    known, counts = frequent
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
             shingles, row, sizes = _sets(data, offsets, n)
-            at = np.minimum(np.searchsorted(known, shingles), max(0, len(known) - 1))
-            weight = np.where(known[at] == shingles, counts[at], 0) if len(known) else np.zeros(len(shingles), dtype=np.int64)
-            order = np.argsort((row << 32) + np.minimum(weight, (1 << 32) - 1), kind="stable")
+            order = np.argsort((row << 44) + np.minimum(counts[_cell(shingles)], (1 << 44) - 1), kind="stable")
             starts = np.concatenate([[0], np.cumsum(sizes)])
             place = np.arange(len(order)) - starts[row]
             keep = order[place < (sizes + (-sizes * percent) // 100 + 1)[row]]
@@ -123,30 +138,37 @@ def _first_shingles(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], n:
     return docs.select("text").mapInArrow(first, "shingle long, node long, n int")
 
 
-def _candidate_edges(first: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of nodes under one shingle, and ties (a, b) where these are many."""
+def _candidate_edges(first: DataFrame, percent: int) -> DataFrame:
+    """(a, b, tied): pairs of nodes under one shingle, or ties where these are many."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("nodes")
             size, node = (c.to_numpy() for c in lists.flatten().flatten())
-            group = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            found = [np.zeros((2, 0), dtype=np.int64)]
-            for step in range(1, PAIRED):  # each node with the next ones under its shingle
+            many = lists.value_lengths().to_numpy()
+            group = np.repeat(np.arange(len(lists)), many)
+            tied = batch.column("tied").to_numpy(zero_copy_only=False)
+            low = batch.column("low").to_numpy()[tied]
+            found = [np.stack([low, node[tied[group]], np.ones(len(low), dtype=np.int64)])]
+            for step in range(1, int(many.max(initial=0))):  # each node with the next ones under its shingle
                 a = np.flatnonzero((group[:-step] == group[step:]) & (size[step:] * percent <= size[:-step] * 100))
-                found.append(np.stack([np.minimum(node[a], node[a + step]), np.maximum(node[a], node[a + step])]))
+                a, b = node[a], node[a + step]
+                found.append(np.stack([np.minimum(a, b), np.maximum(a, b), np.zeros(len(a), dtype=np.int64)]))
             found = np.unique(np.concatenate(found, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(found[2] > 0)], names=["a", "b", "tied"])
 
     # One shuffle by shingle serves the grouping, the windows and the lists.
     shingle = Window.partitionBy("shingle")
     held = first.repartition("shingle").groupBy("shingle", "node").agg(F.first("n").alias("n"))
     held = held.select("shingle", "node", "n", F.count("*").over(shingle).alias("many"), F.min("node").over(shingle).alias("low"))
-    held = held.where("many > 1")
-    few = held.where(F.col("many") <= PAIRED).groupBy("shingle")
-    few = few.agg(F.sort_array(F.collect_list(F.struct(F.col("n").cast("long").alias("n"), "node"))).alias("nodes"))
-    ties = held.where((F.col("many") > PAIRED) & (F.col("low") != F.col("node"))).select(F.col("low").alias("a"), F.col("node").alias("b"))
-    return few.select("nodes").mapInArrow(pairs, "a long, b long"), ties
+    tied = F.col("many") > PAIRED
+    alone = F.when(tied, F.col("node"))  # a tied node is a list of its own
+    lists = (
+        held.where("many > 1")
+        .groupBy("shingle", "low", tied.alias("tied"), alone.alias("alone"))
+        .agg(F.sort_array(F.collect_list(F.struct(F.col("n").cast("long").alias("n"), "node"))).alias("nodes"))
+    )
+    return lists.select("low", "tied", "nodes").mapInArrow(pairs, "a long, b long, tied boolean").distinct()
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -272,25 +294,16 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
     per cent of their union."""
     ensure_checkpoint_dir(docs.sparkSession)
     summary = shingle_sets(docs, n).checkpoint()
-    sets = summary.where("sketch is not null")
-    frequent = (
-        summary.where("sketch is null")
-        .groupBy("node")
-        .agg(F.sum("n").alias("count"))
-        .orderBy(F.desc("count"), "node")
-        .limit(FREQUENT)
-        .toPandas()
-        .sort_values("node")
-    )
-    known = frequent["node"].to_numpy(dtype=np.int64).view(np.uint64), frequent["count"].to_numpy(dtype=np.int64)
+    sets = summary.where("node is not null")
     nodes = (
         sets.where("n > 0")
         .groupBy("node")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
         .checkpoint()
     )
-    pairs, ties = _candidate_edges(_first_shingles(docs, known, n, percent), percent)
-    groups = components(_possible(pairs.distinct(), nodes, percent).unionByName(ties.distinct())).checkpoint()
+    edges = _candidate_edges(_first_shingles(docs, _shingle_counts(summary), n, percent), percent).checkpoint()
+    possible = _possible(edges.where("not tied").select("a", "b"), nodes, percent)
+    groups = components(possible.unionByName(edges.where("tied").select("a", "b"))).checkpoint()
     meetings = _meetings(groups).join(nodes.select("node", "doc_id"), "node")
     placed = meetings.groupBy("doc_id").agg(F.collect_list(F.struct("node", "grp", "part", "i", "j", "side")).alias("at"))
     texts = docs.select("doc_id", "text").join(placed, "doc_id").select("text", F.inline("at"))
