@@ -154,8 +154,10 @@ class LiveLeaderboards:
 
     def _open_state(self, spark: SparkSession, batch_id: int, watermark) -> DataFrame:
         """The previous version's windows that can still receive accepted rides."""
-        if batch_id == 0 or not path_exists(spark, self.state_path(batch_id - 1)):
+        if batch_id == 0:
             return spark.createDataFrame([], STATE_SCHEMA)
+        if not path_exists(spark, self.state_path(batch_id - 1)):
+            raise FileNotFoundError(f"batch {batch_id} needs the counts of the batch before it: {self.state_path(batch_id - 1)}")
         prev = spark.read.schema(STATE_SCHEMA).parquet(self.state_path(batch_id - 1))
         return prev.where(F.col("window_end") > watermark).withColumn("touched", F.lit(False))
 

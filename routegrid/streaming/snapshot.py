@@ -72,9 +72,11 @@ class SnapshotPublisher:
         return f"{self.out}/published/v={batch_id}"
 
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        if batch_id > 0 and path_exists(spark, self.version_path(batch_id - 1)):
-            return spark.read.schema(PUBLISHED_SCHEMA).parquet(self.version_path(batch_id - 1))
-        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+        if batch_id == 0:
+            return spark.createDataFrame([], PUBLISHED_SCHEMA)
+        if not path_exists(spark, self.version_path(batch_id - 1)):
+            raise FileNotFoundError(f"batch {batch_id} needs the result of the batch before it: {self.version_path(batch_id - 1)}")
+        return spark.read.schema(PUBLISHED_SCHEMA).parquet(self.version_path(batch_id - 1))
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession

@@ -69,3 +69,12 @@ def test_ingest_stream_equals_batch_load(spark):
     q.awaitTermination()
     assert canonical(read_ingested(spark, out, "good").toPandas()) == canonical(L.load_trip_lines(df).toPandas())
     assert canonical(read_ingested(spark, out, "bad").toPandas()) == canonical(L.bad_trip_lines(df).toPandas())
+
+
+def test_missing_earlier_version_stops_the_batch(spark, tmp_path):
+    import pytest
+
+    from routegrid.streaming.snapshot import SnapshotPublisher
+
+    with pytest.raises(FileNotFoundError):
+        SnapshotPublisher(str(tmp_path))._previous(spark, 3)
