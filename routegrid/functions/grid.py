@@ -79,3 +79,13 @@ def route_key(grid: Grid = DEFAULT_GRID) -> Column:
     for name in ("pickup_row", "pickup_col", "dropoff_row", "dropoff_col"):
         key = F.shiftleft(key, bits) + F.col(name).cast("bigint")
     return key
+
+
+def route_of_key(key: Column, grid: Grid = DEFAULT_GRID) -> list[Column]:
+    """The four named indexes that :func:`route_key` packed."""
+    bits = max(grid.rows, grid.cols).bit_length()
+    names = ("pickup_row", "pickup_col", "dropoff_row", "dropoff_col")
+    return [
+        F.shiftright(key, bits * (3 - i)).bitwiseAND(F.lit((1 << bits) - 1)).cast("int").alias(name)
+        for i, name in enumerate(names)
+    ]

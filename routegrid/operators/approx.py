@@ -3,28 +3,24 @@
 Distinct routes: one HyperLogLog sketch per slide unit (minute), unioned over
 the units of each window, so raw rides are never expanded into windows.
 
-Heavy routes: every batch of input rows becomes a Misra-Gries summary of at
-most ``k`` counters per window, which undercounts any route by at most
-``n_b / (k + 1)`` (``n_b`` = the batch's rides in that window). Summed over
-batches the estimate ``est`` satisfies ``c - n/(k+1) <= est <= c``, so with
-``k >= 1/eps`` the error is below ``eps * n`` and only ``k`` rows per window
-and batch cross the shuffle, however many routes there are.
+Heavy routes: one frequent-items sketch per slide unit, combined per window. A
+sketch that tracks ``m`` routes is off by at most ``2.625 / m`` of the rides it
+has seen, so its size follows from the wanted error, not from the number of routes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegrid.config import DEFAULT_GRID, DEFAULT_WINDOWS, TOP_N, Grid, Windows
-from routegrid.functions.grid import route_key
+from routegrid.functions.grid import route_key, route_of_key
 from routegrid.operators.windows import slide_unit
-from routegrid.schema import ROUTE_COLUMNS
+
+#: A sketch of this many tracked routes, divided by the error, keeps that error.
+_ERROR_BY_ITEMS = 2.625
 
 
 def distinct_routes_approx(
@@ -44,68 +40,29 @@ def distinct_routes_approx(
     )
 
 
-def _misra_gries(counts: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Keeps at most ``k`` counters per window, lowering all by the (k+1)-th largest."""
-    counts = counts.sort_values(["w", "n"], ascending=[True, False], kind="stable")
-    pos = counts.groupby("w", sort=False).cumcount()
-    cut = counts.loc[pos == k, ["w", "n"]].rename(columns={"n": "cut"})
-    if cut.empty:
-        return counts
-    counts = counts.merge(cut, on="w", how="left")
-    counts["n"] = counts["n"] - counts["cut"].fillna(0).astype("int64")
-    return counts.loc[counts["n"] > 0].drop(columns="cut")
-
-
-def _summaries(k: int, size_us: int, slide_us: int):
-    """Each Arrow batch becomes its own summary of at most ``k`` counters per
-    window; summaries merge by addition, and their errors add up to at most
-    the window's rides over ``k + 1``."""
-    steps = size_us // slide_us
-    keys = ["w", *ROUTE_COLUMNS]
-    offsets = np.arange(steps, dtype="int64") * slide_us
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            unit = pdf["unit_us"].to_numpy()
-            expanded = pd.DataFrame({"w": (unit[:, None] - offsets[None, :]).ravel(), "n": np.repeat(pdf["n"].to_numpy(), steps)})
-            for c in ROUTE_COLUMNS:
-                expanded[c] = np.repeat(pdf[c].to_numpy(), steps)
-            counts = expanded.groupby(keys, as_index=False, sort=False)["n"].sum()
-            yield _misra_gries(counts, k)[keys + ["n"]]
-
-    return summarise
-
-
 def frequent_routes_approx(
     rides: DataFrame,
     eps: float = 0.001,
     n: int = TOP_N,
     windows: Windows = DEFAULT_WINDOWS,
+    grid: Grid = DEFAULT_GRID,
 ) -> DataFrame:
     """At most ``n`` routes per window with ``|est_count - count| <= eps * rides``."""
     if windows.size_minutes % windows.slide_minutes:
         raise ValueError("window size must be a multiple of the slide")
-    k = int(math.ceil(1.0 / eps))
-    slide_us = windows.slide_minutes * 60_000_000
-    size_us = windows.size_minutes * 60_000_000
-    # Rides of the same slide unit and route become one weighted item.
-    units = rides.select(
-        F.unix_micros(slide_unit(F.col("dropoff_datetime"), windows)).alias("unit_us"), *ROUTE_COLUMNS
+    tracked = math.ceil(_ERROR_BY_ITEMS / eps)
+    units = (
+        rides.select(slide_unit(F.col("dropoff_datetime"), windows).alias("unit"), route_key(grid).alias("route"))
+        .groupBy("unit")
+        .agg(F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"))
     )
-    weighted = units.groupBy("unit_us", *ROUTE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    partial = weighted.mapInPandas(
-        _summaries(k, size_us, slide_us),
-        "w long, pickup_row int, pickup_col int, dropoff_row int, dropoff_col int, n long",
+    per_window = units.select(F.window("unit", windows.size, windows.slide).alias("w"), "sketch").groupBy("w").agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
-    merged = partial.groupBy("w", *ROUTE_COLUMNS).agg(F.sum("n").alias("est_count"))
-    order = Window.partitionBy("w").orderBy(F.desc("est_count"), *[F.asc(c) for c in ROUTE_COLUMNS])
-    top = merged.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= n)
-    start = F.timestamp_micros(F.col("w"))
-    return top.select(
-        start.alias("window_start"),
-        F.timestamp_micros(F.col("w") + F.lit(size_us)).alias("window_end"),
-        *ROUTE_COLUMNS,
+    found = per_window.select("w", F.expr(f"inline(approx_top_k_estimate(sketch, {n}))").alias("route", "est_count"))
+    return found.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        *route_of_key(F.col("route"), grid),
         F.col("est_count").cast("bigint").alias("est_count"),
     )

@@ -7,8 +7,9 @@ only if its drop-off is after that watermark, and a late ride is dropped from
 every window, open or not.
 
 Watermarks depend only on per-file maxima, so they are computed on a table
-with one row per delivered file, and joined back to the rides. That table
-grows with the number of deliveries, not with the rides in them.
+with one row per delivered file, written once to the shared work folder and
+joined back to the rides. That table grows with the number of deliveries, not
+with the rides in them; one task orders it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from routegrid.operators.cells import assign_cells, in_grid_rides, usable
 from routegrid.operators.ranking import leaderboards, padding_slot
 from routegrid.operators.windows import route_window_counts, slide_unit, window_end
 from routegrid.schema import ROUTE_COLUMNS
+from routegrid.session import stored
 
 EPOCH = _dt.datetime(1970, 1, 1)
 _COORDS = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
@@ -32,14 +34,6 @@ def _delay(minutes: int):
     return F.expr(f"INTERVAL {minutes} MINUTES")
 
 
-def file_batches(trips: DataFrame) -> DataFrame:
-    """``source_file`` and its 0-based ``batch_id`` in name order."""
-    files = trips.select("source_file").distinct()
-    return files.select(
-        "source_file", (F.row_number().over(Window.orderBy("source_file")) - 1).cast("bigint").alias("batch_id")
-    )
-
-
 def batch_watermarks(trips: DataFrame, grid: Grid = DEFAULT_GRID, delay_minutes: int = LATE_DELAY_MINUTES) -> DataFrame:
     """Per delivered file: batch id, rows, in-grid rides, and the watermarks
     before (``watermark``) and after (``next_watermark``) the batch.
@@ -59,7 +53,7 @@ def batch_watermarks(trips: DataFrame, grid: Grid = DEFAULT_GRID, delay_minutes:
     through = F.max("max_dropoff").over(order.rowsBetween(Window.unboundedPreceding, 0))
     epoch = F.lit(EPOCH).cast("timestamp")
     wm = F.coalesce(before - _delay(delay_minutes), epoch)
-    return per_file.select(
+    marks = per_file.select(
         (F.row_number().over(order) - 1).cast("bigint").alias("batch_id"),
         "source_file",
         "rows_read",
@@ -67,13 +61,17 @@ def batch_watermarks(trips: DataFrame, grid: Grid = DEFAULT_GRID, delay_minutes:
         wm.alias("watermark"),
         F.coalesce(through - _delay(delay_minutes), wm).alias("next_watermark"),
     )
+    return stored(marks, "watermarks")
 
 
 def late_rides(trips: DataFrame, grid: Grid = DEFAULT_GRID, delay_minutes: int = LATE_DELAY_MINUTES) -> DataFrame:
     """Every in-grid ride with its batch, the watermark it met and whether it counted."""
-    marks = batch_watermarks(trips, grid, delay_minutes).select("source_file", "batch_id", "watermark")
-    rides = in_grid_rides(trips, grid)
-    joined = rides.join(marks, "source_file")
+    return judged_rides(trips, batch_watermarks(trips, grid, delay_minutes), grid)
+
+
+def judged_rides(trips: DataFrame, marks: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """:func:`late_rides` by the watermarks of :func:`batch_watermarks`."""
+    joined = in_grid_rides(trips, grid).join(marks.select("source_file", "batch_id", "watermark"), "source_file")
     return joined.select(
         "batch_id",
         "source_file",
@@ -94,7 +92,7 @@ def watermark_progress(trips: DataFrame, grid: Grid = DEFAULT_GRID, delay_minute
     """Per delivered file: rows read, in-grid, accepted and late, and the watermarks."""
     marks = batch_watermarks(trips, grid, delay_minutes)
     split = (
-        late_rides(trips, grid, delay_minutes)
+        judged_rides(trips, marks, grid)
         .groupBy("batch_id")
         .agg(
             F.count(F.when(F.col("accepted"), True)).alias("accepted"),
@@ -150,25 +148,25 @@ def live_updates_per_batch(
     trips: DataFrame, grid: Grid = DEFAULT_GRID, windows: Windows = DEFAULT_WINDOWS, delay_minutes: int = LATE_DELAY_MINUTES
 ) -> DataFrame:
     """Per micro-batch: accepted rides and the number of windows they update."""
-    accepted = accepted_rides(trips, grid, delay_minutes)
-    counts = accepted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("accepted"))
-    units = accepted.select("batch_id", slide_unit(F.col("dropoff_datetime"), windows).alias("unit")).distinct()
-    touched = (
-        units.select("batch_id", F.window("unit", windows.size, windows.slide).start.alias("window_start"))
-        .distinct()
+    marks = batch_watermarks(trips, grid, delay_minutes)
+    accepted = judged_rides(trips, marks, grid).where("accepted")
+    units = accepted.groupBy("batch_id", slide_unit(F.col("dropoff_datetime"), windows).alias("unit")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    # Of the windows that hold a unit, the one that starts with it counts its rides.
+    start = F.window("unit", windows.size, windows.slide).start
+    updated = (
+        units.select("batch_id", "unit", "n", start.alias("window_start"))
+        .groupBy("batch_id", "window_start")
+        .agg(F.sum(F.when(F.col("window_start") == F.col("unit"), F.col("n"))).alias("n"))
         .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("windows_updated"))
+        .agg(F.sum("n").alias("accepted"), F.count(F.lit(1)).alias("windows_updated"))
     )
-    files = file_batches(trips)
-    return (
-        files.join(counts, "batch_id", "left")
-        .join(touched, "batch_id", "left")
-        .select(
-            "batch_id",
-            "source_file",
-            F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
-            F.coalesce("windows_updated", F.lit(0)).cast("bigint").alias("windows_updated"),
-        )
+    return marks.join(updated, "batch_id", "left").select(
+        "batch_id",
+        "source_file",
+        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
+        F.coalesce("windows_updated", F.lit(0)).cast("bigint").alias("windows_updated"),
     )
 
 

@@ -124,26 +124,16 @@ def route_totals(rides: DataFrame) -> DataFrame:
 def window_summary(counts: DataFrame, n: int = TOP_N) -> DataFrame:
     """Per window: rides, distinct routes, top count, ties across the cut, padding.
 
-    More than ``n`` routes rank within the top ``n`` exactly when the route
-    at position ``n + 1`` scores the same as the one at position ``n``, so
-    only the first ``n + 1`` routes of each window are ordered.
+    Routes of a window are first grouped by score. More than ``n`` of them rank
+    within the top ``n`` exactly when one group of equal scores begins before the
+    cut and ends after it.
     """
-    totals = counts.groupBy("window_start", "window_end").agg(
-        F.sum("ride_count").cast("bigint").alias("rides"),
-        F.count(F.lit(1)).alias("routes"),
+    scores = counts.groupBy("window_start", "window_end", "ride_count", "latest_dropoff").agg(F.count(F.lit(1)).alias("tied"))
+    through = F.sum("tied").over(Window.partitionBy("window_start").orderBy(*score_order()))
+    totals = scores.withColumn("through", through).groupBy("window_start", "window_end").agg(
+        F.sum(F.col("ride_count") * F.col("tied")).cast("bigint").alias("rides"),
+        F.sum("tied").alias("routes"),
         F.max("ride_count").alias("top_count"),
+        F.bool_or((F.col("through") > n) & (F.col("through") - F.col("tied") < n)).alias("tie_at_cut"),
     )
-    edge = top_routes_exact(counts, n + 1).where(F.col("position") >= n)
-    score = F.struct("ride_count", "latest_dropoff")
-    ties = edge.groupBy("window_start").agg(
-        (F.count(F.lit(1)) == 2) & (F.min(score) == F.max(score)),
-    ).toDF("window_start", "tie_at_cut")
-    return totals.join(ties, "window_start", "left").select(
-        "window_start",
-        "window_end",
-        "rides",
-        "routes",
-        "top_count",
-        F.coalesce("tie_at_cut", F.lit(False)).alias("tie_at_cut"),
-        (F.col("routes") < F.lit(n)).alias("padded"),
-    )
+    return totals.withColumn("padded", F.col("routes") < F.lit(n))

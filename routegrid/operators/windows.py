@@ -55,6 +55,18 @@ def minute_route_counts(rides: DataFrame) -> DataFrame:
     ).select("minute", *ROUTE_COLUMNS, "latest_dropoff", "ride_count")
 
 
+def counts_to_merge(rides: DataFrame, keys: list[str], windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Rows of window_start, ``keys``, ride_count and latest_dropoff that add up to
+    the counts per sliding window: one for each window and slide unit with rides."""
+    if windows.size_minutes % windows.slide_minutes == 0:
+        return unit_route_counts(rides, windows, keys).select(
+            F.window("unit", windows.size, windows.slide).start.alias("window_start"), *keys, "ride_count", "latest_dropoff"
+        )
+    return sliding_windows(rides.select(*keys, EVENT_TIME), windows).select(
+        "window_start", *keys, F.lit(1).cast("bigint").alias("ride_count"), F.col(EVENT_TIME).alias("latest_dropoff")
+    )
+
+
 def window_counts(
     rides: DataFrame,
     keys: list[str],
@@ -65,23 +77,11 @@ def window_counts(
     ``keys`` are the grouping columns besides the window (the four route
     indexes, or one cell). Rides must already be filtered to usable ones.
     """
-    if windows.size_minutes % windows.slide_minutes == 0:
-        units = unit_route_counts(rides, windows, keys)
-        expanded = units.select(
-            F.window("unit", windows.size, windows.slide).start.alias("window_start"),
-            *keys,
-            "ride_count",
-            "latest_dropoff",
-        )
-        # The end follows from the start, so it is added after the shuffle.
-        counts = expanded.groupBy("window_start", *keys).agg(
-            F.sum("ride_count").alias("ride_count"), F.max("latest_dropoff").alias("latest_dropoff")
-        )
-        return counts.withColumn("window_end", window_end(F.col("window_start"), windows))
-    expanded = sliding_windows(rides.select(*keys, EVENT_TIME), windows)
-    return expanded.groupBy("window_start", "window_end", *keys).agg(
-        F.count(F.lit(1)).alias("ride_count"), F.max(EVENT_TIME).alias("latest_dropoff")
+    counts = counts_to_merge(rides, keys, windows).groupBy("window_start", *keys).agg(
+        F.sum("ride_count").alias("ride_count"), F.max("latest_dropoff").alias("latest_dropoff")
     )
+    # The end follows from the start, so it is added after the shuffle.
+    return counts.withColumn("window_end", window_end(F.col("window_start"), windows))
 
 
 def route_window_counts(rides: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:

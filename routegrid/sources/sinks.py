@@ -85,7 +85,9 @@ def write_log_batch(updates: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_update_log(spark: SparkSession, path: str) -> DataFrame:
-    """All part files of an update log as typed rows (empty before any batch)."""
+    """All part files of an update log as typed rows, ordered by window, batch and
+    write time (empty before any batch)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], UPDATE_LOG_SCHEMA)
-    return spark.read.schema(UPDATE_LOG_SCHEMA).parquet(path).select(*UPDATE_LOG_SCHEMA.fieldNames())
+    log = spark.read.schema(UPDATE_LOG_SCHEMA).parquet(path).select(*UPDATE_LOG_SCHEMA.fieldNames())
+    return log.orderBy("window_start", "batch_id", "updated_at")

@@ -20,9 +20,9 @@ is applied per ride, which Spark's built-in late-row filter (per window,
 one batch behind) does not give. Windows whose end is at or before the
 watermark can receive no accepted ride, so their state is dropped.
 
-State is keyed by window and route and merged with a shuffle on that key,
-and leaderboards use a per-window top-N limit, so no window's routes ever
-meet in one task before they are cut to N.
+State is keyed by window and route and merged with a shuffle on that key.
+Leaderboards are cut to N routes per window on both sides of their shuffle, and
+only the finished boards are matched with the windows that the batch touched.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from routegrid.config import DEFAULT_GRID, DEFAULT_WINDOWS, LATE_DELAY_MINUTES, TOP_N, Grid, Windows
 from routegrid.operators.cells import in_grid_rides
 from routegrid.operators.ranking import leaderboards
-from routegrid.operators.windows import sliding_windows
+from routegrid.operators.windows import counts_to_merge, window_end
 from routegrid.schema import ROUTE_COLUMNS
 from routegrid.session import path_exists, remove_own_folder
 from routegrid.sources.sinks import read_update_log, write_log_batch
@@ -118,15 +118,8 @@ class LiveLeaderboards:
     def _update(self, spark: SparkSession, rides: DataFrame, batch_id: int, watermark) -> None:
         """Merges the batch's accepted rides into the state and logs touched windows."""
         accepted = rides.where(F.col("dropoff_datetime") > watermark)
-        # One row per accepted ride and window; the merge below sums them with
-        # the open state in a single aggregation (combined map-side).
-        delta = sliding_windows(accepted, self.windows).select(
-            "window_start",
-            "window_end",
-            *ROUTE_COLUMNS,
-            F.lit(1).cast("bigint").alias("ride_count"),
-            F.col("dropoff_datetime").alias("latest_dropoff"),
-            F.lit(True).alias("touched"),
+        delta = counts_to_merge(accepted, ROUTE_COLUMNS, self.windows).withColumns(
+            {"window_end": window_end(F.col("window_start"), self.windows), "touched": F.lit(True)}
         )
         previous = self._open_state(spark, batch_id, watermark)
         merged = (
@@ -142,7 +135,7 @@ class LiveLeaderboards:
 
         current = spark.read.schema(STATE_SCHEMA).parquet(self.state_path(batch_id))
         touched_windows = current.where("touched").select("window_start").distinct()
-        boards = leaderboards(current.join(touched_windows, "window_start", "left_semi"), self.n)
+        boards = leaderboards(current, self.n).join(touched_windows, "window_start", "left_semi")
         updates = boards.select(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             "window_start",

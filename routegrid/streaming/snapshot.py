@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from routegrid.config import DEFAULT_GRID, DEFAULT_WINDOWS, SNAPSHOT_TOP_N, Grid, Windows
 from routegrid.functions.text import ranked_row_line
 from routegrid.operators.cells import in_grid_rides
-from routegrid.operators.ranking import top_routes
+from routegrid.operators.ranking import order_results, top_routes
 from routegrid.operators.windows import sliding_windows
 from routegrid.schema import ROUTE_COLUMNS
 from routegrid.session import path_exists, remove_own_folder
@@ -133,8 +133,8 @@ def start_snapshot(
 
 
 def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest complete published version."""
+    """The newest complete published version, ordered by window, rank and route."""
     marker = read_marker(spark, f"{out.rstrip('/')}/LATEST")
     if marker is None:
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
-    return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{out.rstrip('/')}/published/v={marker['version']}")
+    return order_results(spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{out.rstrip('/')}/published/v={marker['version']}"))

@@ -104,16 +104,16 @@ def test_heavy_routes_meet_their_error_bound(spark, small_dir):
         key = (c.window_start, c.pickup_row, c.pickup_col, c.dropoff_row, c.dropoff_col)
         exact[key] = c.ride_count
         totals[c.window_start] = totals.get(c.window_start, 0) + c.ride_count
-        by_window.setdefault(c.window_start, []).append(c.ride_count)
+        by_window.setdefault(c.window_start, {})[key] = c.ride_count
     returned = {}
     for e in est:
         key = (e.window_start, e.pickup_row, e.pickup_col, e.dropoff_row, e.dropoff_col)
         assert abs(e.est_count - exact.get(key, 0)) <= eps * totals[e.window_start]
         returned.setdefault(e.window_start, set()).add(key)
-    for w, cs in by_window.items():
+    for w, routes in by_window.items():
         assert len(returned.get(w, ())) <= 10
-        c10 = sorted(cs, reverse=True)[9] if len(cs) >= 10 else 0
-        must = [k for k, v in exact.items() if k[0] == w and v >= c10 + 2 * eps * totals[w]]
+        c10 = sorted(routes.values(), reverse=True)[9] if len(routes) >= 10 else 0
+        must = [k for k, v in routes.items() if v >= c10 + 2 * eps * totals[w]]
         assert set(must) <= returned.get(w, set())
 
 
