@@ -34,6 +34,7 @@ MAX_ERROR = 0.08
 #: Characters of benchmark text that one pass over the documents carries.
 BLOCK_CHARS = 4_000_000
 _FILTER_BITS = 22
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 LEAK_SCHEMA = "doc_id long, item_id long, first_byte long, end_byte long, edits int"
 
 
@@ -51,6 +52,9 @@ def _plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _grams(data: np.ndarray, q: int) -> np.ndarray:
     """Hashes of the q-grams starting at each byte."""
+    if q == 8 and len(data) >= q:  # eight bytes are one number
+        numbers = np.ndarray(len(data) - q + 1, dtype=np.uint64, buffer=np.ascontiguousarray(data), strides=(1,))
+        return numbers * _SPREAD
     at = np.arange(max(0, len(data) - q + 1))
     return range_hash(prefix_sums(data), at, at + q)
 
