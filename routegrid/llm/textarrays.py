@@ -24,7 +24,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 output bits (one to one)."""
     x = x ^ (x >> np.uint64(30))
     x *= np.uint64(0xBF58476D1CE4E5B9)
@@ -34,7 +34,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_CODES = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
+_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _LOWER_CODES = _CODES[LOWER]
@@ -91,7 +91,7 @@ def prefix_sums(data: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
 
 def range_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte ranges [start, end), equal for equal bytes."""
-    return _mix((sums[ends] - sums[starts]) * _DOWN.upto(len(sums))[starts])
+    return mix((sums[ends] - sums[starts]) * _DOWN.upto(len(sums))[starts])
 
 
 def words(
@@ -130,7 +130,7 @@ def ngram_hashes(hashes: np.ndarray, row: np.ndarray, rows: int, n: int) -> tupl
         at = np.flatnonzero(row[: len(row) - n + 1] == row[n - 1 :])
         out = hashes[at]
         for i in range(1, n):
-            out = _mix(out * np.uint64(_MULTIPLIER) + hashes[at + i])
+            out = mix(out * np.uint64(_MULTIPLIER) + hashes[at + i])
     if not len(short):
         return out, row[at]
     alone = np.empty(len(short), dtype=np.uint64)
@@ -138,7 +138,7 @@ def ngram_hashes(hashes: np.ndarray, row: np.ndarray, rows: int, n: int) -> tupl
         value = np.uint64(count[r])
         with np.errstate(over="ignore"):
             for h in hashes[first[r] : first[r] + count[r]]:
-                value = _mix(np.array([value * np.uint64(_MULTIPLIER) + h]))[0]
+                value = mix(np.array([value * np.uint64(_MULTIPLIER) + h]))[0]
         alone[k] = value
     return np.concatenate([out, alone]), np.concatenate([row[at], short])
 
