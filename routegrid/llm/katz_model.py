@@ -55,7 +55,7 @@ _DOCUMENT_DDL = "doc int, doc_id long, training boolean, n_tokens long, n_known
 def packed(values: np.ndarray) -> bytes:
     """Compressed bytes of an array, with equal places of all items side by side."""
     raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=5).compress(raw, asbytes=True)
 
 
 def unpacked(blob: bytes, dtype: type) -> np.ndarray:
@@ -92,21 +92,25 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of texts: their ids, distinct words, and tokens as places among these."""
+    """Blocks of texts: their ids, distinct words with their numbers, and tokens as
+    ranks among these, most frequent first, which pack well."""
 
     def block(ids: list[pa.Array], training: list[pa.Array], tokens: list[np.ndarray]) -> pa.RecordBatch:
-        words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+        words, places, uses = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+        rank = np.empty(len(words), dtype=np.int32)
+        rank[np.argsort(-uses, kind="stable")] = np.arange(len(words))
         flags = pa.concat_arrays(training).to_pylist()
         lengths = np.diff(np.flatnonzero(np.concatenate(tokens) == END), prepend=-1)
         columns = [
             pa.array([pa.concat_arrays(ids).to_pylist()], pa.list_(pa.int64())),
             pa.array([flags], pa.list_(pa.bool_())),
             pa.array([_packed_keys(words)]),
-            pa.array([packed(places.astype(np.int32))]),
+            pa.array([packed(uses.astype(np.int32))]),
+            pa.array([packed(rank[places])]),
             pa.array([len(places)]),
             pa.array([int(lengths[flags].sum())]),
         ]
-        names = ["doc_ids", "training", "words", "tokens", "n_tokens", "n_learned"]
+        names = ["doc_ids", "training", "words", "uses", "tokens", "n_tokens", "n_learned"]
         return pa.RecordBatch.from_arrays(columns, names=names)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +125,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if tokens:
             yield block(ids, training, tokens)
 
-    schema = "doc_ids array<long>, training array<boolean>, words binary, tokens binary, n_tokens long, n_learned long"
+    schema = "doc_ids array<long>, training array<boolean>, words binary, uses binary, tokens binary, n_tokens long, n_learned long"
     return docs.mapInArrow(blocks, schema).withColumn("block", F.monotonically_increasing_id())
 
 
@@ -135,7 +139,7 @@ class _Block:
 
     def __init__(self, row: dict):
         self.words = _keys(row["words"])
-        self.tokens = unpacked(row["tokens"], np.int32)
+        self.tokens = np.argsort(-unpacked(row["uses"], np.int32), kind="stable")[unpacked(row["tokens"], np.int32)]
         end = np.searchsorted(self.words, np.uint64(END))
         self.before = np.concatenate([[end], self.tokens[:-1]])
         ends = self.tokens == end
@@ -146,7 +150,8 @@ class _Block:
 
 
 def _requests(blocks: DataFrame, ranges: int) -> DataFrame:
-    """Each block's distinct words and pairs with their counts in its training texts."""
+    """Each block's distinct words and pairs, with twice their counts in its training
+    texts, plus 1 for words that its held-out texts hold."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +160,9 @@ def _requests(blocks: DataFrame, ranges: int) -> DataFrame:
                 learned = b.training[b.doc]
                 out = []
                 for pairs, keys, places in ((False, b.words, b.tokens), (True, b.pairs, b.pair)):
-                    counts = np.bincount(places[learned], minlength=len(keys)).astype(np.int32)
+                    counts = 2 * np.bincount(places[learned], minlength=len(keys)).astype(np.int32)
+                    if not pairs:
+                        counts[places[~learned]] |= 1
                     cuts = _cuts(keys, ranges)
                     for part in np.flatnonzero(np.diff(cuts)).tolist():
                         at = slice(cuts[part], cuts[part + 1])
@@ -163,21 +170,25 @@ def _requests(blocks: DataFrame, ranges: int) -> DataFrame:
                 names = ["block", "pairs", "part", "keys", "counts"]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=names)
 
-    wanted = blocks.select("block", "training", "words", "tokens")
+    wanted = blocks.select("block", "training", "words", "uses", "tokens")
     return wanted.mapInArrow(ask, "block long, pairs boolean, part long, keys binary, counts binary")
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Total counts for every request of one range, in the order of its keys.
 
-    An answer is twice the count, plus 1 for the one block that owns the key.
+    An answer is twice the count, plus 1 for words that any held-out text holds and
+    for the one block that owns a pair.
     ``by_count`` has the numbers of keys by count, on one row of the range."""
     keys = [_keys(k) for k in asked.column("keys").to_pylist()]
     counts = np.concatenate([unpacked(c, np.int32) for c in asked.column("counts").to_pylist()])
     _, owner, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals = np.bincount(place, weights=counts).astype(np.int64)
+    totals = np.bincount(place, weights=counts >> 1).astype(np.int64)
     answers = 2 * totals[place]
-    answers[owner] += 1
+    if asked.column("pairs")[0].as_py():
+        answers[owner] += 1
+    else:
+        answers += (np.bincount(place, weights=counts & 1) > 0)[place]
     ends = np.cumsum([len(k) for k in keys])
     by_count = np.bincount(np.minimum(totals, GOOD_TURING + 2), minlength=GOOD_TURING + 3).tolist()
     return pa.table(
@@ -213,7 +224,8 @@ def _weigher(ranges: int, total: int, by_count: dict[bool, dict[int, int]]):
 
     Its rows go to the hash range of the words that others follow. They bring what
     discounts free after a word, the own probabilities of the words seen after it,
-    and the documents that back off from it."""
+    and the documents that back off from it. Only held-out texts back off, so words
+    that none of them holds are left out."""
     word_factors, pair_factors = discounts(by_count[False]), discounts(by_count[True])
     kinds = sum(n for r, n in by_count[False].items() if r)
     freed = sum((1 - f) * r * by_count[False].get(r, 0) for r, f in enumerate(word_factors, 1))
@@ -225,7 +237,7 @@ def _weigher(ranges: int, total: int, by_count: dict[bool, dict[int, int]]):
         found = {False: [], True: []}
         for a in sorted(answers.select(["pairs", "part", "answers"]).to_pylist(), key=lambda a: a["part"]):
             found[a["pairs"]].append(unpacked(a["answers"], np.int64))
-        count = np.concatenate(found[False]) >> 1
+        count, held_out = np.divmod(np.concatenate(found[False]), 2)
         pair_count, owned = np.divmod(np.concatenate(found[True]), 2)
         alone = np.where(count > 0, _kept(count, word_factors) / (total + 1), unknown)
 
@@ -262,7 +274,7 @@ def _weigher(ranges: int, total: int, by_count: dict[bool, dict[int, int]]):
         for part in range(ranges):
             low, high = cuts[part], cuts[part + 1]
             some = slice(*np.searchsorted(missed, [low, high]))
-            used = covered[low:high] > 0
+            used = (covered[low:high] > 0) & (held_out[low:high] > 0)
             used[missed[some] - low] = True
             if used.any():
                 at = low + np.flatnonzero(used)
