@@ -36,6 +36,9 @@ GOOD_TURING = 5
 BLOCK_TOKENS = 1_000_000
 #: A range of the count tables serves about this many tokens.
 RANGE_TOKENS = 2_000_000
+#: Pairs are told apart by 56 bits of their hashes: among ten billion distinct pairs,
+#: one in seven million shares its count with another.
+PAIR_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 END = 1
 
 _DOCUMENT = pa.struct(
@@ -146,7 +149,7 @@ class _Block:
         self.doc = np.cumsum(ends) - ends
         self.training = np.array(row["training"], dtype=bool)
         hashes = mix(mix(self.words)[self.before] + self.words[self.tokens])
-        self.pairs, self.pair = np.unique(hashes, return_inverse=True)
+        self.pairs, self.pair = np.unique(hashes & PAIR_BITS, return_inverse=True)
 
 
 def _requests(blocks: DataFrame, ranges: int) -> DataFrame:
