@@ -1,34 +1,39 @@
 """Mixing sources to target weights along a low-discrepancy schedule.
 
-The mix is a sequence of equal slots. Slot ``i`` falls on the golden-ratio
-point ``frac(i * phi)``; the sources' target shares divide [0, 1) among them,
+The mix is a sequence of slots. Slot ``i`` falls on the golden-ratio point
+``frac(i * phi)``; the sources divide [0, 1) among them by the slots they need,
 and the source whose interval holds the point fills the slot. Any stretch of
 the schedule therefore follows the target shares closely.
 
-Each source's documents stand in a shuffled line that is cut into blocks of
-as many words as a slot holds. The source's k-th slot takes its k-th block,
-starting over when the line ends, and a block is taken three times at most.
+Each source's documents stand in a shuffled line, which is read up to three
+times over. The source's slots share the words it gives evenly, so that together
+they take its target to the word. Slots of all sources hold about the same number
+of words, except that a source has ``LEAST_SLOTS`` at least: a small one gives
+fewer words at a time and is spread over the whole mix as well.
 
-The number of slots is a parameter, so the schedule has the same size for any
-corpus and only the blocks grow. No window holds a whole source: word offsets
-are summed within hash buckets, then over the buckets.
+The number of slots is a parameter, so for any corpus the schedule grows only
+with the number of sources. No window holds a whole source: word offsets are
+summed within hash buckets, then over the buckets.
 
 Null texts and texts without words have size 0: they stay in the totals and
-are never taken. A null source is a source of its own. An empty table gives
-an empty mix. Columns other than doc_id, text and source are ignored.
+are never taken. A null source is a source of its own. Rows may share a doc_id
+or have none. An empty table gives an empty mix. Columns other than doc_id, text
+and source are ignored.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routegrid.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 1 << 18
+#: An interval this many times the mean distance of the points holds some of them.
+LEAST_SLOTS = 32
 MAX_REPEATS = 3
 _GOLDEN = (math.sqrt(5) - 1) / 2
 _CELLS = 1024
@@ -69,33 +74,56 @@ def source_targets(sized: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
     return sources.withColumn("target", F.least(cap, F.col("weight") * F.lit(float(level))))
 
 
-def slot_schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
-    """(slot, source_no, turn): the source of every slot and the slot's rank within it."""
+def slot_needs(targets: DataFrame, slots: int) -> DataFrame:
+    """Per source with a target: source_no, source_size, wanted (words), needs (slots)
+    and width, the words that such a slot holds."""
+    wanted = targets.withColumn("wanted", F.round("target").cast("long")).where("wanted > 0")
+    block = max(1.0, (wanted.agg(F.sum("wanted")).first()[0] or 0) / slots)
+    needs = F.greatest(F.lit(LEAST_SLOTS), F.ceil(F.col("wanted") / F.lit(block)))
+    return wanted.select(
+        "source_no", "source_size", "wanted", needs.alias("needs"), F.ceil(F.col("wanted") / needs).alias("width")
+    )
+
+
+def slot_schedule(needs: DataFrame) -> DataFrame:
+    """Adds to the sources their slots: slot, and from and to, the words it takes,
+    counted along the source's line as it is read again and again."""
+    slots, sources = needs.agg(F.coalesce(F.sum("needs"), F.lit(0)), F.count("*")).first()
+    cells = _CELLS + sources
     line = Window.orderBy("source_no")  # one small row per source
-    share = F.col("target") / F.sum("target").over(Window.partitionBy())
-    shares = targets.where("target > 0").select("source_no", F.sum(share).over(line).alias("to"), share.alias("share"))
-    intervals = shares.select("source_no", "to", F.coalesce(F.lag("to").over(line), F.lit(0.0)).alias("from"))
+    upto = F.sum("needs").over(line)
+    intervals = needs.withColumn("low", (upto - F.col("needs")) / F.lit(slots)).withColumn("high", upto / F.lit(slots))
     # Points meet their interval by grid cell, so this is an equality join.
-    cells = intervals.withColumn(
-        "cell", F.explode(F.sequence(F.floor(F.col("from") * _CELLS), F.floor(F.least("to", F.lit(1.0)) * _CELLS)))
-    )
+    placed = intervals.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * cells), F.floor(F.col("high") * cells))))
     point = (F.col("id") * F.lit(_GOLDEN)) % 1.0
-    points = spark.range(slots).select(F.col("id").alias("slot"), point.alias("point"), F.floor(point * _CELLS).alias("cell"))
-    taken = points.join(cells, "cell").where("point >= `from` and point < `to`")
-    turn = F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1
-    return taken.select("slot", "source_no", turn.cast("long").alias("turn"))
+    points = needs.sparkSession.range(slots).select(F.col("id").alias("slot"), point.alias("point"), F.floor(point * cells).alias("cell"))
+    own = Window.partitionBy("source_no")
+    taken = (
+        points.join(placed, "cell")
+        .where("point >= low and point < high")
+        .withColumn("turn", F.row_number().over(own.orderBy("slot")).cast("long") - 1)
+        .withColumn("turns", F.count("*").over(own))
+    )
+    # The first turns take one word more where the words do not divide evenly.
+    each, more = F.expr("wanted div turns"), F.expr("wanted % turns")
+    start = F.col("turn") * each + F.least("turn", more)
+    return taken.select(
+        "slot", "source_no", "source_size", "width", start.alias("from"), (start + each + (F.col("turn") < more).cast("long")).alias("to")
+    ).where("`from` < `to`")
 
 
 def shuffled_offsets(sized: DataFrame) -> DataFrame:
     """Adds ``start``: the words before each document in its source's shuffled line."""
-    keyed = sized.withColumn("key", F.xxhash64(F.lit("mix"), "doc_id")).withColumn("bucket", F.pmod("key", F.lit(_BUCKETS)))
+    # Documents without an id are shuffled by row, or they would all share a bucket.
+    key = F.xxhash64(F.lit("mix"), "doc_id", F.when(F.col("doc_id").isNull(), F.col("row")))
+    keyed = sized.withColumn("key", key).withColumn("bucket", F.pmod("key", F.lit(_BUCKETS)))
     before = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (
         keyed.groupBy("source_no", "bucket")
         .agg(F.sum("size").alias("words"))
         .select("source_no", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
     )
-    inside = Window.partitionBy("source_no", "bucket").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source_no", "bucket").orderBy("key", "doc_id", "row").rowsBetween(Window.unboundedPreceding, -1)
     return (
         keyed.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .join(buckets, ["source_no", "bucket"])
@@ -107,43 +135,52 @@ def shuffled_offsets(sized: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, slots: int = SLOTS, max_repeats: int = MAX_REPEATS) -> tuple[DataFrame, DataFrame]:
     """Returns the mix and the documents it draws on.
 
-    The mix has a row for each piece of a document in a slot: slot, doc_id,
+    The mix has a row for each piece of a document in a slot: slot, row, doc_id,
     first_word (from 0) and words; in slot order it is the training sequence.
-    The documents have doc_id, source, size, source_size and target.
+    The documents have row (a number of its own for each), doc_id, source, size,
+    source_size and target.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    ensure_checkpoint_dir(docs.sparkSession)
+    size = word_count(F.col("text")).alias("size")
+    sized = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", size).checkpoint()
     targets = source_targets(sized, max_repeats).checkpoint()
     named = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", sized["source"], "size", "source_no", "source_size", "target"
+        "row", "doc_id", sized["source"], "size", "source_no", "source_size", "target"
     )
-    total = sized.agg(F.sum("size")).first()[0] or 0
-    block = max(1, math.ceil(total / slots))
-    schedule = slot_schedule(spark, targets, math.ceil(total / block))
-    blocks = F.ceil(F.col("source_size") / F.lit(block))
+    needs = slot_needs(targets, slots).checkpoint()
+    # A slot may run over the end of the line and go on at its start.
+    passes = F.explode(F.expr("sequence(`from` div source_size, (`to` - 1) div source_size)"))
     turns = (
-        schedule.join(targets.select("source_no", blocks.alias("blocks")), "source_no")
-        .where(F.col("turn") < F.col("blocks") * max_repeats)
-        .select("slot", "source_no", (F.col("turn") % F.col("blocks")).alias("block"))
+        slot_schedule(needs)
+        .withColumn("pass", passes)
+        .withColumn("skipped", F.col("pass") * F.col("source_size"))
+        .withColumn("from", F.greatest(F.col("from") - F.col("skipped"), F.lit(0)))
+        .withColumn("to", F.least(F.col("to") - F.col("skipped"), F.col("source_size")))
+        .select("slot", "source_no", "width", "from", "to", F.explode(F.expr("sequence(`from` div width, (`to` - 1) div width)")).alias("block"))
+    )
+    # Slots and documents meet by blocks of the line, each pair in the first block they share.
+    pieces = (
+        shuffled_offsets(named.where("size > 0"))
+        .join(needs.select("source_no", "width"), "source_no")
+        .select("source_no", "row", "doc_id", "start", "size", F.explode(F.expr("sequence(start div width, (start + size - 1) div width)")).alias("block"))
     )
-    first = F.floor(F.col("start") / F.lit(block))
-    last = F.floor((F.col("start") + F.col("size") - 1) / F.lit(block))
-    pieces = shuffled_offsets(named.where("size > 0")).withColumn("block", F.explode(F.sequence(first, last)))
-    begin = F.greatest(F.col("start"), F.col("block") * block)
-    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block)
-    pieces = pieces.select(
-        "source_no", "block", "doc_id", (begin - F.col("start")).alias("first_word"), (end - begin).alias("words")
+    begin, end = F.greatest("start", "from"), F.least(F.col("start") + F.col("size"), F.col("to"))
+    mix = (
+        turns.join(pieces, ["source_no", "block"])
+        .withColumn("begin", begin)
+        .withColumn("words", end - F.col("begin"))
+        .where("words > 0 and begin div width = block")
+        .select("slot", "row", "doc_id", (F.col("begin") - F.col("start")).alias("first_word"), "words")
     )
-    return turns.join(pieces, ["source_no", "block"]).select("slot", "doc_id", "first_word", "words"), named.drop("source_no")
+    return mix, named.drop("source_no")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, size, source_size, target and taken, the words the
     mix takes of it with repeats counted, and its source."""
     mix, sized = mix_sources(docs)
-    taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return sized.join(taken, "doc_id", "left").select(
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    return sized.join(taken, "row", "left").select(
         "doc_id",
         "size",
         "source_size",
