@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from routegrid.llm.suffix_array import suffix_array
 from routegrid.llm.textarrays import prefix_sums, range_hash, text_chunks
-from routegrid.session import ensure_checkpoint_dir
+from routegrid.session import ensure_checkpoint_dir, numbered
 
 LENGTH = 200
 _ANCHOR = 50
@@ -301,10 +301,13 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents, with their columns, without their repeated strings.
 
     Characters that are only partly inside a repeated string stay. A document
-    that is repeated as a whole stays with an empty text."""
-    cut = _cut(repeated_spans(docs, length), characters=True).select("doc_id", "rest")
+    that is repeated as a whole stays with an empty text. Rows may share a doc_id
+    or have none."""
+    rows = numbered(docs)
+    spans = repeated_spans(rows.select(F.col("_row").alias("doc_id"), "text"), length)
+    cut = _cut(spans, characters=True).select(F.col("doc_id").alias("_row"), "rest")
     text = F.coalesce("rest", "text")
-    cleaned = docs.join(cut, "doc_id", "left").withColumn("text", text)
+    cleaned = rows.join(cut, "_row", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest")).cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from routegrid.llm.components import components
 from routegrid.llm.textarrays import distinct_per_row, ngram_hashes, text_chunks, word_hashes
-from routegrid.session import ensure_checkpoint_dir
+from routegrid.session import ensure_checkpoint_dir, numbered
 
 WORDS = 5
 PERCENT = 80
@@ -327,6 +327,10 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
 
 def drop_similar(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents, with their columns, of which one of each linked group stays:
-    the one with the smallest doc_id."""
-    stays = similar_documents(docs, n, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(stays, "doc_id", "left_semi")
+    the one with the smallest doc_id. Rows may share a doc_id or have none."""
+    rows = numbered(docs)
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), n, percent)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    stays = groups.groupBy("component_id").agg(first).select("first._row")
+    return rows.join(stays, "_row", "left_semi").select(*docs.columns)

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routegrid.llm.textarrays import LOWER, distinct_per_row, prefix_sums, range_hash, text_chunks, words
-from routegrid.session import ensure_checkpoint_dir
+from routegrid.session import ensure_checkpoint_dir, numbered
 
 MAX_LABELLED = 20_000
 LEXICON_SIZE = 2_000
@@ -195,18 +195,19 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, learn_from: Column, limit
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, limit: int = MAX_LABELLED
+    docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, limit: int = MAX_LABELLED, key: str = "doc_id"
 ) -> DataFrame:
-    """doc_id and score, the calibrated probability that a text is toxic.
+    """``key`` and score, the calibrated probability that a text is toxic.
 
-    ``learn_from`` is a condition on doc_id that limits the labels used.
+    ``learn_from`` is a condition on doc_id that limits the labels used; ``key`` names
+    the column of whole numbers that stands beside the scores.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     condition = F.lit(True) if learn_from is None else learn_from
     labelled = labelled_texts(docs, labels.select("doc_id", "toxic"), condition, limit).checkpoint()
     n, bad = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if bad in (0, n):
-        return docs.select("doc_id", F.lit(bad / max(1, n)).alias("score"))
+        return docs.select(key, F.lit(bad / max(1, n)).alias("score"))
     lexicon, weights = learn_lexicon(labelled)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     known = assembler.transform(text_features(labelled, lexicon, weights, {"doc_id": "long", "toxic": "int"})).checkpoint()
@@ -219,12 +220,12 @@ def score_toxicity(
     raw = vector_to_array("probability")[1]
     points = trees.transform(known).where("calibrate").select(F.col("toxic").cast("double").alias("toxic"), raw.alias("raw"))
     scored = trees.transform(
-        assembler.transform(text_features(docs, lexicon, weights, {"doc_id": "long"}))
-    ).select("doc_id", raw.alias("raw"))
+        assembler.transform(text_features(docs, lexicon, weights, {key: "long"}))
+    ).select(key, raw.alias("raw"))
     if points.isEmpty():
         return scored.withColumnRenamed("raw", "score")
     steps = IsotonicRegression(labelCol="toxic", featuresCol="raw", predictionCol="score").fit(points)
-    return steps.transform(scored).select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+    return steps.transform(scored).select(key, F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
 
 
 def toxicity_by_document(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -241,6 +242,8 @@ def toxicity_by_document(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
-    """The documents, with their columns, whose score stays below ``reject_from``."""
-    rejected = score_toxicity(docs, labels).where(F.col("score") >= reject_from).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The documents, with their columns, whose score stays below ``reject_from``.
+    Rows may share a doc_id or have none."""
+    rows = numbered(docs)
+    rejected = score_toxicity(rows, labels, key="_row").where(F.col("score") >= reject_from).select("_row")
+    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -49,6 +52,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """Adds ``_row``, a number that only this row has and that it keeps whenever the
+    plan runs again. For a Parquet table it is the row's place in its file; the rows
+    of any other plan are stored with their numbers."""
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = None
+    # Joins and generators pass the place on to several rows, so only a plain table has it.
+    if df._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
+        with suppress(AnalysisException):  # other formats have no row numbers
+            placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    if placed is None:
+        return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    order = Window.orderBy("_file")  # one small row per file
+    files = placed.select("_file").distinct().withColumn("_no", F.row_number().over(order).cast("long")).checkpoint()
+    row = F.shiftleft("_no", 36) + F.col("_at")
+    return placed.join(F.broadcast(files), "_file").select(*df.columns, row.alias("_row"))
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path object, through the JVM."""
     jvm = spark.sparkContext._jvm
