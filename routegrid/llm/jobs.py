@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from routegrid.llm import (
     benchmark_leaks,
     katz_model,
+    language_mix,
     licences,
+    merkle_manifest,
     nearest_vectors,
     perspectives,
     repeated_text,
@@ -22,6 +24,7 @@ from routegrid.llm import (
     source_mix,
     token_counts,
     toxicity,
+    whitening,
 )
 
 
@@ -79,3 +82,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a backoff model of the others."""
     return katz_model.scores_by_document(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the eight leading principal components, at unit variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle proof of every document, tried on copies of which some are tampered with."""
+    return merkle_manifest.verify_documents(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages mixed in every document, learned from those not held out."""
+    return language_mix.languages_by_document(_table(spark, data_dir, "documents"))
