@@ -9,17 +9,21 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from routegrid.config import SNAPSHOT_TOP_N, TOP_N
+from routegrid.config import TOP_N
 from routegrid.operators import approx, boards, cells, duplicates, lateness, ranking, windows
 from routegrid.plans import pipelines
-from routegrid.schema import DELIVERED_RIDE_SCHEMA, ROUTE_COLUMNS, TRIP_LINES_SCHEMA
-from routegrid.session import shuffle_partitions, use_utc, work_dir
+from routegrid.schema import ROUTE_COLUMNS
+from routegrid.session import remove_own_folder, temporary_settings, use_utc, work_dir
 from routegrid.sources import lines, replay
 from routegrid.sources import rides as sources
-from routegrid.sources.sinks import read_ranked_csv
+from routegrid.sources.sinks import read_ranked_csv, read_update_lines
 from routegrid.streaming import ingest, live, snapshot
 
 
@@ -242,21 +246,24 @@ def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams, replayed over the stored tables --------------------------------
 
 
-def _run_stream(spark: SparkSession, start) -> None:
-    """Starts a stream with state partitions sized to the cluster, and waits
-    until it has consumed every staged delivery."""
-    with shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
-        query = start()
+def _replay(spark: SparkSession, table: DataFrame, name: str, start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
+    """Runs a stream over ``table``, one delivery file per micro-batch, until all are
+    consumed. ``start`` takes the stream, an output folder and a checkpoint folder.
+    Returns the output folder; the staged copy of the table is removed."""
+    out = work_dir(spark, name)
+    staged = replay.stage_deliveries(table, f"{out}/deliveries")
+    stream = replay.stream_deliveries(spark, staged, table.schema)
+    # State partitions are fixed at the first start; size them to the cluster.
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        query = start(stream, out, f"{out}/checkpoint")
     query.awaitTermination()
+    remove_own_folder(spark, staged)
+    return out
 
 
 def frequent_routes_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job over trips replayed one delivery file per micro-batch;
-    returns every leaderboard update it logged."""
-    out = work_dir(spark, "frequent_routes_live")
-    staged = replay.stage_deliveries(_trips(spark, data_dir), f"{out}/deliveries")
-    stream = replay.stream_deliveries(spark, staged, DELIVERED_RIDE_SCHEMA)
-    _run_stream(spark, lambda: live.start_live_leaderboards(stream, out, f"{out}/checkpoint", TOP_N))
+    """The live job over trips; returns every leaderboard update it logged."""
+    out = _replay(spark, _trips(spark, data_dir), "frequent_routes_live", live.start_live_leaderboards)
     return live.read_live_log(spark, out)
 
 
@@ -267,33 +274,36 @@ def live_latest_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.latest_leaderboards(log).select("batch_id", "window_start", "window_end", "top")
 
 
+def live_update_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job over trips, appending each batch's updates to a text log; returns
+    the log's lines."""
+    out = _replay(spark, _trips(spark, data_dir), "live_update_lines", partial(live.start_live_leaderboards, text=True))
+    return read_update_lines(spark, f"{out}/lines")
+
+
 def frequent_routes_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot job over trips replayed one delivery file per micro-batch;
-    returns the result published after the last batch."""
-    out = work_dir(spark, "frequent_routes_snapshot")
-    staged = replay.stage_deliveries(_trips(spark, data_dir), f"{out}/deliveries")
-    stream = replay.stream_deliveries(spark, staged, DELIVERED_RIDE_SCHEMA)
-    _run_stream(spark, lambda: snapshot.start_snapshot(stream, out, f"{out}/checkpoint", SNAPSHOT_TOP_N))
+    """The snapshot job over trips; returns the result published after the last batch."""
+    out = _replay(spark, _trips(spark, data_dir), "frequent_routes_snapshot", snapshot.start_snapshot)
     return snapshot.read_snapshot(spark, out)
 
 
+def merge_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the snapshot job, then merges the part files of its last published result
+    in window, rank and route order."""
+    return frequent_routes_snapshot(spark, data_dir)
+
+
 def format_snapshot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot job publishing text lines; returns the last published text."""
-    out = work_dir(spark, "format_snapshot_lines")
-    staged = replay.stage_deliveries(_trips(spark, data_dir), f"{out}/deliveries")
-    stream = replay.stream_deliveries(spark, staged, DELIVERED_RIDE_SCHEMA)
-    text = f"{out}/text"
-    _run_stream(
-        spark, lambda: snapshot.start_snapshot(stream, out, f"{out}/checkpoint", SNAPSHOT_TOP_N, text_path=text)
-    )
-    return spark.read.text(text).select(F.col("value").alias("line"))
+
+    def start(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+        return snapshot.start_snapshot(stream, out, checkpoint, text_path=f"{out}/text")
+
+    out = _replay(spark, _trips(spark, data_dir), "format_snapshot_lines", start)
+    return spark.read.text(f"{out}/text").select(F.col("value").alias("line"))
 
 
 def stream_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous ingest over trip_lines replayed one file per micro-batch;
-    returns the typed table after the last batch."""
-    out = work_dir(spark, "stream_trip_lines")
-    staged = replay.stage_deliveries(_lines(spark, data_dir), f"{out}/deliveries")
-    stream = replay.stream_deliveries(spark, staged, TRIP_LINES_SCHEMA)
-    _run_stream(spark, lambda: ingest.start_line_ingest(stream, out, f"{out}/checkpoint"))
+    """Continuous ingest over trip_lines; returns the typed table after the last batch."""
+    out = _replay(spark, _lines(spark, data_dir), "stream_trip_lines", ingest.start_line_ingest)
     return ingest.read_ingested(spark, out, "good")

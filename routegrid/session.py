@@ -90,24 +90,29 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-class shuffle_partitions:
-    """Temporarily sets ``spark.sql.shuffle.partitions``.
+class temporary_settings:
+    """Gives session settings other values for the length of a ``with`` block.
 
-    A streaming query fixes its state partitions at its first start, from the
-    session of that moment; this sizes them without changing the caller's
-    session for good.
+    A streaming query keeps the settings of the moment when it starts, and fixes its
+    state partitions then; this chooses them without changing the caller's session
+    for good.
     """
 
-    def __init__(self, spark: SparkSession, n: int):
+    def __init__(self, spark: SparkSession, settings: dict[str, str]):
         self.spark = spark
-        self.n = n
-        self.saved = None
+        self.settings = settings
+        self.saved: dict[str, str | None] = {}
 
     def __enter__(self):
-        self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
-        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        self.saved = {name: self.spark.conf.get(name, None) for name in self.settings}
+        for name, value in self.settings.items():
+            self.spark.conf.set(name, value)
         return self
 
     def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
+        for name, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(name)
+            else:
+                self.spark.conf.set(name, value)
         return False

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routegrid.functions.text import parse_window_label, window_label
+from routegrid.functions.text import parse_window_label, update_line, window_label
 from routegrid.operators.ranking import order_results
 from routegrid.schema import ROUTE_COLUMNS, UPDATE_LOG_SCHEMA
 from routegrid.session import path_exists
@@ -84,6 +84,36 @@ def write_log_batch(updates: DataFrame, path: str, batch_id: int) -> None:
     updates.drop("batch_id").write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def read_log_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The updates that :func:`write_log_batch` wrote for one micro-batch."""
+    schema = T.StructType([f for f in UPDATE_LOG_SCHEMA if f.name != "batch_id"])
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def write_lines_batch(updates: DataFrame, path: str, batch_id: int) -> None:
+    """Appends one micro-batch of updates to a text log, one line each in window order.
+
+    The lines go to ``path/batch_id=N``, so a retried batch replaces its earlier ones.
+    """
+    lines = updates.orderBy("window_start").select(update_line().alias("value"))
+    lines.write.mode("overwrite").text(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_update_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a text log with its batch, its window's start, and its slots:
+    what follows the line's first tab."""
+    schema = "batch_id long, window_start timestamp, slots string, line string"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    lines = spark.read.schema("value string, batch_id long").text(path)
+    return lines.select(
+        "batch_id",
+        F.substring_index(F.substring_index("value", ",", 1), "(", -1).cast("timestamp").alias("window_start"),
+        F.regexp_extract("value", r"^[^\t]*\t(.*)$", 1).alias("slots"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_update_log(spark: SparkSession, path: str) -> DataFrame:
     """All part files of an update log as typed rows, ordered by window, batch and
     write time (empty before any batch)."""

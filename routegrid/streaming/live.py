@@ -1,165 +1,115 @@
 """Incremental leaderboards with late rides dropped: the live route job.
 
-Each micro-batch (one delivered file) is processed by ``foreachBatch`` as an
-ordinary batch plan over three batch-keyed tables under the output folder:
-
-``state/v=<batch>``
-    per open window and route: ride count and latest drop-off, plus whether
-    the batch touched it. Batch N reads version N-1 and writes version N,
-    so a retried batch recomputes the same version from the same input.
-``log/batch_id=<batch>``
-    the leaderboards this batch emitted; a retry overwrites its own folder.
-``progress/<batch>.json``
-    the latest in-grid drop-off seen through this batch, from which the
-    next batch's watermark follows.
-
-Per batch the watermark is the latest in-grid drop-off of all earlier
-batches minus the delay (epoch 0 for the first). A ride at or before it is
-dropped from every window, including windows that are still open; this rule
-is applied per ride, which Spark's built-in late-row filter (per window,
-one batch behind) does not give. Windows whose end is at or before the
-watermark can receive no accepted ride, so their state is dropped.
-
-State is keyed by window and route and merged with a shuffle on that key.
-Leaderboards are cut to N routes per window on both sides of their shuffle, and
-only the finished boards are matched with the windows that the batch touched.
+Every sliding window has its counts in Spark's keyed, checkpointed state. A batch
+(one delivered file) changes the state of the windows that its rides fall in and of no
+others, and each of these windows gives its new leaderboard. A timer at the end of a
+window frees its state once the watermark has passed it.
+
+The watermark is the latest in-grid drop-off of all earlier batches minus the
+delay, and epoch 0 for the first. A ride at or before it is dropped from every
+window, including windows that are still open. Spark's own filter of late rows works
+one batch behind and per row of counts, so the state function judges each
+drop-off time itself. Watermarks are in whole milliseconds.
+
+Updates are logged per batch under ``log/batch_id=<batch>``, and if asked for also as
+text lines under ``lines/batch_id=<batch>``. A retried batch starts from the same
+state and overwrites its own folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import Any
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from routegrid.config import DEFAULT_GRID, DEFAULT_WINDOWS, LATE_DELAY_MINUTES, TOP_N, Grid, Windows
-from routegrid.operators.cells import in_grid_rides
-from routegrid.operators.ranking import leaderboards
-from routegrid.operators.windows import counts_to_merge, window_end
-from routegrid.schema import ROUTE_COLUMNS
-from routegrid.session import path_exists, remove_own_folder
-from routegrid.sources.sinks import read_update_log, write_log_batch
-from routegrid.streaming.markers import read_marker, write_marker
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        *[T.StructField(c, T.IntegerType()) for c in ROUTE_COLUMNS],
-        T.StructField("ride_count", T.LongType()),
-        T.StructField("latest_dropoff", T.TimestampType()),
-        T.StructField("touched", T.BooleanType()),
-    ]
-)
-
-
-class LiveLeaderboards:
-    """The ``foreachBatch`` function of the live job."""
-
-    def __init__(
-        self,
-        out: str,
-        n: int = TOP_N,
-        grid: Grid = DEFAULT_GRID,
-        windows: Windows = DEFAULT_WINDOWS,
-        delay_minutes: int = LATE_DELAY_MINUTES,
-    ):
-        self.out = out.rstrip("/")
+from routegrid.functions.grid import route_of_key
+from routegrid.operators.ranking import pad_slots
+from routegrid.session import temporary_settings
+from routegrid.sources.sinks import read_log_batch, read_update_log, write_lines_batch, write_log_batch
+from routegrid.streaming.counts import MINUTE_US, counts_by_task
+
+#: A window's routes (packed), how many rides each has, and its latest drop-off.
+WINDOW_STATE = "routes array<long>, counts array<long>, latest array<long>"
+
+
+class WindowCounts:
+    """The state function of a window: folds new counts in, gives its best routes."""
+
+    def __init__(self, n: int, windows: Windows):
         self.n = n
-        self.grid = grid
-        self.windows = windows
-        self.delay_us = delay_minutes * 60_000_000
-        self._own_versions: list[int] = []
-
-    def state_path(self, batch_id: int) -> str:
-        return f"{self.out}/state/v={batch_id}"
-
-    def progress_path(self, batch_id: int) -> str:
-        return f"{self.out}/progress/{batch_id}.json"
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.out}/log"
-
-    def _latest_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        if batch_id == 0:
-            return None
-        marker = read_marker(spark, self.progress_path(batch_id - 1))
-        if marker is None:
-            raise RuntimeError(f"batch {batch_id - 1} left no progress marker under {self.out}")
-        return marker["latest_us"]
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest_us = self._latest_before(spark, batch_id)
-        watermark_us = latest_us - self.delay_us if latest_us is not None else 0
-        watermark = F.timestamp_micros(F.lit(watermark_us))
-
-        rides = (
-            in_grid_rides(
-                batch.select(
-                    "dropoff_datetime", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"
-                ),
-                self.grid,
-            )
-            .select("dropoff_datetime", *ROUTE_COLUMNS)
-            .persist()
-        )
-        try:
-            batch_latest = rides.agg(F.max(F.unix_micros("dropoff_datetime"))).first()[0]
-            self._update(spark, rides, batch_id, watermark)
-        finally:
-            rides.unpersist()
-
-        candidates = [v for v in (latest_us, batch_latest) if v is not None]
-        write_marker(spark, self.progress_path(batch_id), {"latest_us": max(candidates) if candidates else None})
-        self._forget_old_state(spark, batch_id)
-
-    def _update(self, spark: SparkSession, rides: DataFrame, batch_id: int, watermark) -> None:
-        """Merges the batch's accepted rides into the state and logs touched windows."""
-        accepted = rides.where(F.col("dropoff_datetime") > watermark)
-        delta = counts_to_merge(accepted, ROUTE_COLUMNS, self.windows).withColumns(
-            {"window_end": window_end(F.col("window_start"), self.windows), "touched": F.lit(True)}
-        )
-        previous = self._open_state(spark, batch_id, watermark)
-        merged = (
-            previous.unionByName(delta)
-            .groupBy("window_start", "window_end", *ROUTE_COLUMNS)
-            .agg(
-                F.sum("ride_count").cast("bigint").alias("ride_count"),
-                F.max("latest_dropoff").alias("latest_dropoff"),
-                F.max("touched").alias("touched"),
-            )
-        )
-        merged.write.mode("overwrite").parquet(self.state_path(batch_id))
-
-        current = spark.read.schema(STATE_SCHEMA).parquet(self.state_path(batch_id))
-        touched_windows = current.where("touched").select("window_start").distinct()
-        boards = leaderboards(current, self.n).join(touched_windows, "window_start", "left_semi")
-        updates = boards.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "window_start",
-            "window_end",
-            "top",
-            F.current_timestamp().alias("updated_at"),
-        )
-        write_log_batch(updates, self.log_path, batch_id)
+        self.size_us = windows.size_minutes * MINUTE_US
+
+    def __call__(self, key: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        new = pd.concat(parts)
+        times, rides = np.concatenate(new["times"].to_numpy()), np.concatenate(new["rides"].to_numpy())
+        routes = np.repeat(new["route"].to_numpy(), new["times"].str.len())
+        on_time = times > state.getCurrentWatermarkMs() * 1000
+        if not on_time.any():
+            return
+        known = state.get if state.exists else ([], [], [])
+        known_routes, known_counts, known_latest = (np.array(v, dtype=np.int64) for v in known)
+        routes, at = np.unique(np.concatenate([known_routes, routes[on_time]]), return_inverse=True)
+        counts, latest = np.zeros((2, len(routes)), dtype=np.int64)
+        np.add.at(counts, at, np.concatenate([known_counts, rides[on_time]]))
+        latest[:] = np.iinfo(np.int64).min
+        np.maximum.at(latest, at, np.concatenate([known_latest, times[on_time]]))
+        state.update((routes.tolist(), counts.tolist(), latest.tolist()))
+        state.setTimeoutTimestamp(int(key[0] + self.size_us) // 1000)
+        best = np.lexsort((routes, -latest, -counts))[: self.n]
+        yield pd.DataFrame({"start": [key[0]], "routes": [routes[best]], "counts": [counts[best]], "latest": [latest[best]]})
+
+
+def window_updates(
+    rides: DataFrame, n: int = TOP_N, grid: Grid = DEFAULT_GRID, windows: Windows = DEFAULT_WINDOWS, delay_minutes: int = LATE_DELAY_MINUTES
+) -> DataFrame:
+    """A stream of leaderboards: per batch, one for each window with an accepted ride."""
+    counts = counts_by_task(rides, grid, windows).withWatermark("latest_dropoff", f"{delay_minutes} minutes")
+    start = F.window("unit", windows.size, windows.slide).start
+    # State functions take times as whole microseconds; the stream needs latest_dropoff.
+    per_window = counts.select(
+        F.unix_micros(start).alias("start"), "route", F.transform("times", F.unix_micros).alias("times"), "rides", "latest_dropoff"
+    )
+    best = per_window.groupBy("start").applyInPandasWithState(
+        WindowCounts(n, windows), f"start long, {WINDOW_STATE}", WINDOW_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    )
+    slots = F.transform(
+        F.arrays_zip("routes", "counts", "latest"),
+        lambda s: F.struct(
+            *route_of_key(s["routes"], grid), s["counts"].alias("ride_count"), F.timestamp_micros(s["latest"]).alias("latest_dropoff")
+        ),
+    )
+    return best.select(
+        F.timestamp_micros("start").alias("window_start"),
+        F.timestamp_micros(F.col("start") + windows.size_minutes * MINUTE_US).alias("window_end"),
+        pad_slots(slots, n).alias("top"),
+    )
 
-    def _open_state(self, spark: SparkSession, batch_id: int, watermark) -> DataFrame:
-        """The previous version's windows that can still receive accepted rides."""
-        if batch_id == 0:
-            return spark.createDataFrame([], STATE_SCHEMA)
-        if not path_exists(spark, self.state_path(batch_id - 1)):
-            raise FileNotFoundError(f"batch {batch_id} needs the counts of the batch before it: {self.state_path(batch_id - 1)}")
-        prev = spark.read.schema(STATE_SCHEMA).parquet(self.state_path(batch_id - 1))
-        return prev.where(F.col("window_end") > watermark).withColumn("touched", F.lit(False))
 
-    def _forget_old_state(self, spark: SparkSession, batch_id: int) -> None:
-        """Drops versions this run wrote that no retry can need any more."""
-        self._own_versions.append(batch_id)
-        for v in [v for v in self._own_versions if v < batch_id - 1]:
-            remove_own_folder(spark, self.state_path(v))
-            self._own_versions.remove(v)
+class UpdateLog:
+    """The ``foreachBatch`` function: stamps a batch's leaderboards and logs them."""
+
+    def __init__(self, out: str, text: bool = False):
+        self.out = out.rstrip("/")
+        self.text = text
+
+    def __call__(self, boards: DataFrame, batch_id: int) -> None:
+        stamped = boards.select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), "window_start", "window_end", "top", F.current_timestamp().alias("updated_at")
+        )
+        write_log_batch(stamped, f"{self.out}/log", batch_id)
+        if self.text:
+            # Rendered from the log, so both carry the same stamps.
+            write_lines_batch(read_log_batch(boards.sparkSession, f"{self.out}/log", batch_id), f"{self.out}/lines", batch_id)
 
 
 def start_live_leaderboards(
@@ -168,18 +118,25 @@ def start_live_leaderboards(
     checkpoint: str,
     n: int = TOP_N,
     available_now: bool = True,
+    text: bool = False,
     **params,
 ) -> StreamingQuery:
-    """Starts the live job on a ride stream; updates go to ``out/log``."""
-    writer = rides.writeStream.foreachBatch(LiveLeaderboards(out, n, **params)).option(
-        "checkpointLocation", checkpoint
+    """Starts the live job on a ride stream; updates go to ``out/log``, and with
+    ``text`` also to ``out/lines``."""
+    writer = (
+        window_updates(rides, n, **params)
+        .writeStream.outputMode("update")
+        .foreachBatch(UpdateLog(out, text))
+        .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    # Batches without a file would take numbers of their own; timers wait for the next file.
+    with temporary_settings(rides.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return writer.start()
 
 
 def read_live_log(spark: SparkSession, out: str) -> DataFrame:
-    """All leaderboard updates the live job has written, in contract column order."""
+    """All leaderboard updates the live job has written."""
     return read_update_log(spark, f"{out.rstrip('/')}/log").select(
         "batch_id", "window_start", "window_end", "top", "updated_at"
     )
