@@ -144,6 +144,38 @@ def late_loss_by_window(
     )
 
 
+def route_delay_profile(
+    trips: DataFrame, grid: Grid = DEFAULT_GRID, windows: Windows = DEFAULT_WINDOWS, delay_minutes: int = LATE_DELAY_MINUTES
+) -> DataFrame:
+    """Per window with dropped rides: their number, and how many minutes they were behind
+    the watermark they met (the 50th, 90th and 99th percentile, never interpolated, and the
+    most). A ride counts under any delay that is longer by more than that.
+
+    Equal delays of a slide unit are counted once, and only these counts are repeated for
+    all windows and summed up in order.
+    """
+    late = late_rides(trips, grid, delay_minutes).where(~F.col("accepted"))
+    behind = (F.unix_micros("watermark") - F.unix_micros("dropoff_datetime")).alias("behind")
+    units = late.groupBy(slide_unit(F.col("dropoff_datetime"), windows).alias("unit"), behind).agg(F.count(F.lit(1)).alias("n"))
+    values = (
+        units.select(F.window("unit", windows.size, windows.slide).start.alias("window_start"), "behind", "n")
+        .groupBy("window_start", "behind")
+        .agg(F.sum("n").alias("n"))
+    )
+    window = Window.partitionBy("window_start")
+    ordered = values.withColumns(
+        {"through": F.sum("n").over(window.orderBy("behind")), "dropped": F.sum("n").over(window)}
+    )
+
+    def percentile(p: int):
+        reached = F.col("through") * 100 >= F.col("dropped") * p
+        return (F.min(F.when(reached, F.col("behind"))) / 60e6).alias(f"p{p}")
+
+    return ordered.groupBy("window_start", "dropped").agg(
+        percentile(50), percentile(90), percentile(99), (F.max("behind") / 60e6).alias("max_late")
+    ).select("window_start", window_end(F.col("window_start"), windows).alias("window_end"), "dropped", "p50", "p90", "p99", "max_late")
+
+
 def live_updates_per_batch(
     trips: DataFrame, grid: Grid = DEFAULT_GRID, windows: Windows = DEFAULT_WINDOWS, delay_minutes: int = LATE_DELAY_MINUTES
 ) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routegrid.config import TOP_N
-from routegrid.operators import approx, boards, cells, duplicates, lateness, ranking, windows
+from routegrid.operators import approx, backfill, boards, cells, duplicates, forecast, lateness, ranking, taxis, windows
 from routegrid.plans import pipelines
 from routegrid.schema import ROUTE_COLUMNS
-from routegrid.session import remove_own_folder, temporary_settings, use_utc, work_dir
+from routegrid.session import remove_own_folder, stored, temporary_settings, use_utc, work_dir
 from routegrid.sources import lines, replay
 from routegrid.sources import rides as sources
 from routegrid.sources.sinks import read_ranked_csv, read_update_lines
@@ -144,6 +144,24 @@ def frequent_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.frequent_routes_approx(pipelines.routed_rides(_trips(spark, data_dir)))
 
 
+# --- taxis ---------------------------------------------------------------------
+
+
+def empty_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where taxis drive empty between two rides, how often and after what wait."""
+    return taxis.empty_moves(_trips(spark, data_dir))
+
+
+def profitable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every minute, the ten cells where an empty taxi earns best."""
+    return taxis.profitable_areas(_trips(spark, data_dir))
+
+
+def pickup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last day's rides per pick-up cell and hour: expected from earlier days, and true."""
+    return forecast.pickup_forecast(_trips(spark, data_dir))
+
+
 # --- the live job's lateness rule, as batch jobs -----------------------------
 
 
@@ -167,6 +185,11 @@ def late_loss_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_loss_by_window(_trips(spark, data_dir))
 
 
+def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window: how many minutes behind the watermark the dropped rides were."""
+    return lateness.route_delay_profile(_trips(spark, data_dir))
+
+
 def live_updates_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch: accepted rides and windows updated."""
     return lateness.live_updates_per_batch(_trips(spark, data_dir))
@@ -243,6 +266,23 @@ def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.ingest_file_summary(_lines(spark, data_dir))
 
 
+def backfill_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folds the backlog of raw lines into the top ten routes of all windows, with every
+    route's backlog rides and previous rank.
+
+    Bad lines go to a quarantine with their reason. The new ranking is written in
+    window and rank order, and returned as it was written.
+    """
+    out = work_dir(spark, "backfill")
+    raw, rides = _lines(spark, data_dir), _trips(spark, data_dir)
+    lines.bad_trip_lines(raw).write.parquet(f"{out}/quarantine")
+    backlog = stored(pipelines.routed_rides(lines.load_trip_lines(raw)), "backlog")
+    ranked = stored(pipelines.frequent_routes(rides), "ranked")
+    restated = backfill.backfill_ranking(pipelines.routed_rides(rides), backlog, ranked)
+    ranking.order_results(restated).write.parquet(f"{out}/ranked")
+    return ranking.order_results(spark.read.schema(restated.schema).parquet(f"{out}/ranked"))
+
+
 # --- streams, replayed over the stored tables --------------------------------
 
 
