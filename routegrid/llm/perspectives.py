@@ -6,7 +6,8 @@ assistant says. System turns stay system turns and have no perspective.
 
 A turn reads ``<|im_start|>role`` or ``<|im_start|>user name=NAME``, a line
 feed, the text, ``<|im_end|>`` and a line feed. Markers inside texts lose their
-first bar, so that no text can end its own turn.
+first bar, so that no text can end its own turn, and line breaks in names are
+written as ``\\n`` and ``\\r``.
 
 A row holds the turns of one stretch of ``PART_TURNS`` turn numbers, so a
 dialogue of any length is spread over bounded rows, numbered by ``part``.
@@ -27,6 +28,11 @@ START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 
 
+def _name(role: Column) -> Column:
+    """A speaker's name on one line, since a line feed ends the header."""
+    return F.replace(F.replace(role, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
 def _harmless(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit(START), F.lit("<im_start|>")), F.lit(END), F.lit("<im_end|>"))
 
@@ -41,7 +47,7 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
         .select(
             "conv_id",
             F.coalesce(F.col("turn"), F.lit(-1)).alias("turn"),
-            _harmless(F.when(role != "", role).otherwise("unknown")).alias("speaker"),
+            _harmless(_name(F.when(role != "", role).otherwise("unknown"))).alias("speaker"),
             _harmless(F.coalesce("text", F.lit(""))).alias("text"),
         )
         .distinct()
