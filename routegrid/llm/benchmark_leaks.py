@@ -7,7 +7,8 @@ lies within ``max_error * n`` edits of it (insertions, deletions, changes).
 Such a stretch shares at least ``n - q + 1 - q * edits`` character q-grams with
 the text (the q-gram lemma), on diagonals no further apart than the edits.
 Shared q-grams are therefore counted in overlapping bands of diagonals, only
-bands that reach the bound are kept, and a banded alignment decides.
+bands that reach the bound are kept, and a banded alignment decides. A text so short
+that its edits could break all its q-grams is looked up by shorter ones.
 
 Documents are scanned where they lie. The benchmark goes to them in blocks of
 bounded size, one pass for each block, so it may be of any size.
@@ -81,28 +82,30 @@ def fewest_edits(pattern: np.ndarray, text: np.ndarray, most: int) -> tuple[int,
     return (int(cost[end]), int(start[end]), end) if cost[end] <= most else None
 
 
+def _texts_by_gram(items: pd.DataFrame, q: int, max_error: float) -> dict[int, list[tuple[int, np.ndarray]]]:
+    """Ids and plain texts of the items by the length of the q-grams that find them: ``q``,
+    or fewer where n edits could break all of them, as n + 1 stretches never break at once."""
+    batch = pa.RecordBatch.from_arrays([pa.array(items["text"], pa.large_string())], names=["text"])
+    ids, done, found = items["item_id"].to_numpy(), 0, {}
+    for rows, data, offsets in text_chunks(iter([batch])):
+        data, offsets, _ = _plain(data, offsets)
+        for i in range(rows.num_rows):
+            text = data[offsets[i] : offsets[i + 1]]
+            if len(text) >= q:
+                length = max(1, min(q, len(text) // (int(len(text) * max_error) + 1)))
+                found.setdefault(length, []).append((int(ids[done + i]), text))
+        done += rows.num_rows
+    return found
+
+
 class _Patterns:
-    """A block of benchmark texts with the index of their q-grams."""
-
-    def __init__(self, items: pd.DataFrame, q: int, max_error: float):
-        encoded = pa.array(items["text"], pa.large_string())
-        batch = pa.RecordBatch.from_arrays([encoded], names=["text"])
-        self.q, self.ids, self.texts = q, [], []
-        grams, item, place = [], [], []
-        ids = items["item_id"].to_numpy()
-        done = 0
-        for rows, data, offsets in text_chunks(iter([batch])):
-            data, offsets, _ = _plain(data, offsets)
-            for i in range(rows.num_rows):
-                text = data[offsets[i] : offsets[i + 1]]
-                if len(text) >= q:
-                    found = _grams(text, q)
-                    grams.append(found)
-                    item.append(np.full(len(found), len(self.texts)))
-                    place.append(np.arange(len(found)))
-                    self.texts.append(text)
-                    self.ids.append(int(ids[done + i]))
-            done += rows.num_rows
+    """Benchmark texts with the index of their q-grams."""
+
+    def __init__(self, texts: list[tuple[int, np.ndarray]], q: int, max_error: float):
+        self.q, self.ids, self.texts = q, [i for i, _ in texts], [t for _, t in texts]
+        grams = [_grams(t, q) for t in self.texts]
+        item = [np.full(len(g), i) for i, g in enumerate(grams)]
+        place = [np.arange(len(g)) for g in grams]
         none = [np.zeros(0, dtype=np.int64)]
         grams = np.concatenate(grams or none).astype(np.uint64)
         item, place = np.concatenate(item or none), np.concatenate(place or none)
@@ -163,10 +166,10 @@ def find_leaks(
         block = items.where(F.pmod(F.xxhash64("item_id"), F.lit(max(1, blocks))) == n).toPandas()
 
         def leaks(batches: Iterator[pa.RecordBatch], block: pd.DataFrame = block) -> Iterator[pa.RecordBatch]:
-            patterns = _Patterns(block, q, max_error)
+            patterns = [_Patterns(texts, length, max_error) for length, texts in _texts_by_gram(block, q, max_error).items()]
             for rows, data, offsets in text_chunks(batches):
                 ids = rows.column("doc_id").to_pylist()
-                out = [(ids[r], *rest) for r, *rest in patterns.leaks(data, offsets)] if patterns.ids else []
+                out = [(ids[r], *rest) for p in patterns for r, *rest in p.leaks(data, offsets)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 5, [pa.int64()] * 4 + [pa.int32()])],
                     names=["doc_id", "item_id", "first_byte", "end_byte", "edits"],
