@@ -14,7 +14,7 @@ SQL_DIR = Path(jobs.__file__).resolve().parent / "sql"
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 TABLES = ["trips", "trip_lines", "board_updates"]
 # Replays of a whole table as a stream of about a hundred deliveries take
-# minutes; their equivalence is tested on small deliveries elsewhere.
+# minutes; test_stream_jobs runs them on small deliveries.
 STREAMS = {"frequent_routes_snapshot", "frequent_routes_live", "live_latest_leaderboards", "format_snapshot_lines", "stream_trip_lines"}
 
 
@@ -36,7 +36,7 @@ def duck_relation(data_dir: str, sql: str, columns: list[str]):
 @pytest.mark.parametrize("name", NAMES)
 def test_query_equals_sql(spark, data_root, folder, name):
     if name in STREAMS:
-        pytest.skip("stream replay; see test_sinks_and_streams and test_scenarios")
+        pytest.skip("stream replay; see test_stream_jobs")
     data_dir = str(data_root / folder)
     if not Path(data_dir).exists():
         pytest.skip(f"{folder} not present")

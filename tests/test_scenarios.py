@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from helpers import ROUTE_A, ROUTE_B, at, rides_df, ride
-from routegrid.config import TOP_N
+from routegrid.config import DEFAULT_GRID, TOP_N
 from routegrid.operators.ranking import leaderboards
 from routegrid.plans.pipelines import frequent_routes, window_route_counts
 from routegrid.schema import DELIVERED_RIDE_SCHEMA
@@ -81,18 +81,13 @@ def test_windows_and_ranking(spark):
 
 
 def test_grid_bounds(spark):
-    LAT, LON = 41.474937, -74.913585
-    inside = (LAT, LON, LAT, LON)
-    off = [
-        (LAT, LON, LAT, -72.913585),
-        (LAT, LON, LAT, -75.913585),
-        (LAT, LON, 39.474937, LON),
-        (LAT, LON, 42.474937, LON),
-        (LAT, -72.913585, LAT, LON),
-        (LAT, -75.913585, LAT, LON),
-        (39.474937, LON, LAT, LON),
-        (42.474937, LON, LAT, LON),
-    ]
+    first = (DEFAULT_GRID.origin_lat, DEFAULT_GRID.origin_lon)
+    inside = (*first, *first)
+    off = []
+    for index in (0, 301):  # just outside the valid 1 to 300, at each end and on each axis
+        north = (first[0] + (index - 1) * DEFAULT_GRID.lat_step, first[1])
+        east = (first[0], first[1] + (index - 1) * DEFAULT_GRID.lon_step)
+        off += [(*north, *first), (*first, *north), (*east, *first), (*first, *east)]
     rows = [ride(at("00:10"), r) for r in off] + [ride(at("00:10"), inside)]
     ranked = frequent_routes(rides_df(spark, rows), 3).collect()
     assert len(ranked) == 30

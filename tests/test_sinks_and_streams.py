@@ -19,11 +19,11 @@ from routegrid.streaming.snapshot import read_snapshot, start_snapshot
 
 def _rides(spark):
     rows = []
-    for i, t in enumerate(["00:10", "00:15", "00:20", "00:25", "00:26", "00:40"]):
+    for i, t in enumerate(["01:02", "01:09", "01:13", "01:24", "01:27", "01:44"]):
         rows.append(ride(at(t), ROUTE_A, f"f{i % 3}"))
-    for i, t in enumerate(["00:15", "00:16", "00:17", "00:25", "00:25", "00:41"]):
+    for i, t in enumerate(["01:05", "01:11", "01:18", "01:24", "01:24", "01:46"]):
         rows.append(ride(at(t), ROUTE_B, f"f{(i + 1) % 3}"))
-    rows.append(ride(at("00:12:30"), (41.0, -74.0, 41.0, -74.0), "f2"))
+    rows.append(ride(at("01:07:30"), (41.0, -74.0, 41.0, -74.0), "f2"))
     return rides_df(spark, rows)
 
 
@@ -52,7 +52,7 @@ def test_snapshot_stream_equals_static_ranking(spark):
     assert canonical(got.toPandas(), want.columns) == canonical(want.toPandas(), want.columns)
     lines = [r.value for r in spark.read.text(text).collect()]
     assert len(lines) == want.count()
-    assert "[[2012-12-31 23:57:00.0,2013-01-01 00:27:00.0],1,1,1,300,2013-01-01 00:26:00.0,5,1]" in lines
+    assert "[[2013-01-01 00:58:00.0,2013-01-01 01:28:00.0],1,1,1,300,2013-01-01 01:27:00.0,5,1]" in lines
 
 
 def test_ingest_stream_equals_batch_load(spark):
