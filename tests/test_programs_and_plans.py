@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from routegrid import programs
 from routegrid.operators import approx, lateness
 from routegrid.operators.windows import route_window_counts
-from routegrid.plans.pipelines import routed_rides
 from routegrid.sources.rides import read_trips
 from routegrid.sources.sinks import read_ranked_csv
 from routegrid.streaming.live import read_live_log

@@ -16,7 +16,7 @@ from routegrid.operators.ranking import leaderboards
 from routegrid.plans.pipelines import frequent_routes, window_route_counts
 from routegrid.schema import DELIVERED_RIDE_SCHEMA
 from routegrid.session import work_dir
-from routegrid.sources.replay import order_files_by_folder_name, stage_deliveries, stream_deliveries
+from routegrid.sources.replay import order_files_by_folder_name, stream_deliveries
 from routegrid.streaming.live import read_live_log, start_live_leaderboards
 
 A = (1, 1, 1, 300)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 
 from helpers import ROUTE_A, ROUTE_B, at, canonical, ride, rides_df
