@@ -11,7 +11,7 @@ from routegrid.schema import RIDE_COLUMNS
 from routegrid.session import work_dir
 from routegrid.sources.replay import stage_deliveries, stream_deliveries
 from routegrid.sources.rides import read_rides, read_trips, stream_rides
-from routegrid.streaming.live import STATE_SCHEMA, LiveLeaderboards, read_live_log, start_live_leaderboards
+from routegrid.streaming.live import read_live_log, start_live_leaderboards
 
 
 def test_csv_rides_round_trip(spark, small_dir):
@@ -50,7 +50,10 @@ def test_closed_windows_leave_the_state(spark):
     out = work_dir(spark, "expiry")
     staged = stage_deliveries(rides_df(spark, first + second + third), f"{out}/deliveries")
     start_live_leaderboards(stream_deliveries(spark, staged, ride_schema()), out, f"{out}/cp", 10).awaitTermination()
-    state = spark.read.schema(STATE_SCHEMA).parquet(LiveLeaderboards(out).state_path(2))
+    start = F.timestamp_micros("key.start")
+    state = spark.read.format("statestore").load(f"{out}/cp").select(
+        start.alias("window_start"), (start + F.expr("INTERVAL 30 MINUTES")).alias("window_end")
+    )
     # After batch 2 the watermark is 01:59, so every window of the 00:10 ride is gone.
     assert state.where(F.col("window_end") <= dt.datetime(2013, 1, 1, 1, 59)).count() == 0
     assert state.where(F.col("window_start") <= at("00:10")).count() == 0
