@@ -39,14 +39,18 @@ def latest_leaderboards(log: DataFrame) -> DataFrame:
     return _newest(log, ["window_start"], ["batch_id", "updated_at"])
 
 
+def _filled_slots(log: DataFrame, *more: str) -> DataFrame:
+    """One row per slot ``s`` at place ``pos`` that holds a route."""
+    slots = log.select("window_start", "batch_id", *more, F.posexplode("top").alias("pos", "s"))
+    padding = F.col("s.ride_count") == -1
+    for c in ROUTE_COLUMNS:
+        padding &= F.col(f"s.{c}") == -1
+    return slots.where(~padding)
+
+
 def board_entries(log: DataFrame) -> DataFrame:
     """One row per filled slot of each window's newest leaderboard."""
-    latest = latest_leaderboards(log)
-    slots = latest.select("window_start", "window_end", "batch_id", F.posexplode("top").alias("pos", "s"))
-    filled = slots.where(
-        ~((F.col("s.ride_count") == -1) & (F.col("s.pickup_row") == -1) & (F.col("s.pickup_col") == -1)
-          & (F.col("s.dropoff_row") == -1) & (F.col("s.dropoff_col") == -1))
-    )
+    filled = _filled_slots(latest_leaderboards(log), "window_end")
     return filled.select(
         "window_start",
         "window_end",
@@ -80,6 +84,18 @@ def leader_changes(log: DataFrame) -> DataFrame:
     )
 
 
+def board_setbacks(log: DataFrame) -> DataFrame:
+    """Routes whose count in a window fell below that of an earlier batch.
+
+    The live job only adds rides to a window, so every row is a sign of lost state.
+    A route that was missing from some boards is compared with its last ones before.
+    """
+    slots = _filled_slots(distinct_board_updates(log)).select("window_start", "batch_id", "s.*")
+    counts = slots.groupBy("window_start", "batch_id", *ROUTE_COLUMNS).agg(F.max("ride_count").alias("ride_count"))
+    earlier = Window.partitionBy("window_start", *ROUTE_COLUMNS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("highest_before", F.max("ride_count").over(earlier)).where("ride_count < highest_before")
+
+
 def format_update_log(log: DataFrame) -> DataFrame:
     """Each update rendered as the text line of the log format."""
     return log.select("batch_id", "window_start", update_line().alias("line"))

@@ -99,3 +99,23 @@ def tumbling_route_counts(rides: DataFrame, minutes: int = 60) -> DataFrame:
         .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *ROUTE_COLUMNS)
         .agg(F.max(EVENT_TIME).alias("latest_dropoff"), F.count(F.lit(1)).alias("ride_count"))
     )
+
+
+def cell_flow_balance(rides: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Per sliding window and cell: rides leaving, rides arriving and their difference.
+
+    Both ends of a ride count in the windows of its drop-off. A positive balance means
+    that taxis drain away."""
+    cell = ["cell_row", "cell_col"]
+    sides = [F.struct(F.lit(end == "pickup").alias("leaves"), *[F.col(c.replace("cell", end)).alias(c) for c in cell]) for end in ("pickup", "dropoff")]
+    ends = rides.select(EVENT_TIME, F.inline(F.array(*sides)))
+    flows = [F.sum(F.when(side, F.col("ride_count")).otherwise(0)) for side in (F.col("leaves"), ~F.col("leaves"))]
+    counts = counts_to_merge(ends, ["leaves", *cell], windows).groupBy("window_start", *cell)
+    return counts.agg(flows[0].alias("leaving"), flows[1].alias("arriving")).select(
+        "window_start",
+        window_end(F.col("window_start"), windows).alias("window_end"),
+        *cell,
+        "leaving",
+        "arriving",
+        (F.col("leaving") - F.col("arriving")).alias("balance"),
+    )

@@ -17,7 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routegrid.config import TOP_N
-from routegrid.operators import approx, backfill, boards, cells, duplicates, forecast, lateness, ranking, taxis, windows
+from routegrid.operators import (
+    approx,
+    backfill,
+    boards,
+    cells,
+    duplicates,
+    fares,
+    forecast,
+    lateness,
+    ranking,
+    stands,
+    taxis,
+    timelines,
+    windows,
+)
 from routegrid.plans import pipelines
 from routegrid.schema import ROUTE_COLUMNS
 from routegrid.session import remove_own_folder, stored, temporary_settings, use_utc, work_dir
@@ -134,6 +148,11 @@ def window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.window_summary(pipelines.window_route_counts(_trips(spark, data_dir)), TOP_N)
 
 
+def cell_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and cell: rides leaving minus rides arriving."""
+    return windows.cell_flow_balance(pipelines.routed_rides(_trips(spark, data_dir)))
+
+
 def distinct_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct routes per window from mergeable sketches."""
     return approx.distinct_routes_approx(pipelines.routed_rides(_trips(spark, data_dir)))
@@ -162,6 +181,31 @@ def pickup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.pickup_forecast(_trips(spark, data_dir))
 
 
+def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: how many pairs of rides could have shared a taxi."""
+    return timelines.shareable_rides(_trips(spark, data_dir))
+
+
+def taxi_stands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty places for taxi stands with a short walk for passengers."""
+    return stands.taxi_stands(_trips(spark, data_dir))
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driver's working shifts, with busy minutes and income."""
+    return timelines.driver_shifts(_trips(spark, data_dir))
+
+
+def fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last day's rides against the fare that earlier days lead to expect."""
+    return fares.fare_audit(_trips(spark, data_dir))
+
+
+def medallion_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medallions with several rides under way at the same time."""
+    return timelines.medallion_conflicts(_trips(spark, data_dir))
+
+
 # --- the live job's lateness rule, as batch jobs -----------------------------
 
 
@@ -233,6 +277,11 @@ def leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.leader_changes(_log(spark, data_dir))
 
 
+def board_setbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes whose count in a window fell from one batch to a later one."""
+    return boards.board_setbacks(_log(spark, data_dir))
+
+
 def format_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update as a text line of the log format."""
     return boards.format_update_log(_log(spark, data_dir))
