@@ -52,22 +52,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """Adds ``_row``, a number that only this row has and that it keeps whenever the
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
+    """Adds ``name``, a number that only this row has and that it keeps whenever the
     plan runs again. For a Parquet table it is the row's place in its file; the rows
     of any other plan are stored with their numbers."""
     ensure_checkpoint_dir(df.sparkSession)
     placed = None
+    path, at, no = (free_name(df, n) for n in ("_file", "_at", "_no"))
     # Joins and generators pass the place on to several rows, so only a plain table has it.
     if df._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
         with suppress(AnalysisException):  # other formats have no row numbers
-            placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+            file = df.metadataColumn("_metadata")
+            placed = df.select("*", file["file_path"].alias(path), file["row_index"].alias(at))
     if placed is None:
-        return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    order = Window.orderBy("_file")  # one small row per file
-    files = placed.select("_file").distinct().withColumn("_no", F.row_number().over(order).cast("long")).checkpoint()
-    row = F.shiftleft("_no", 36) + F.col("_at")
-    return placed.join(F.broadcast(files), "_file").select(*df.columns, row.alias("_row"))
+        return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    order = Window.orderBy(path)  # one small row per file
+    files = stored(placed.select(path).distinct().withColumn(no, F.row_number().over(order).cast("long")), "files")
+    row = F.shiftleft(no, 36) + F.col(at)
+    return placed.join(files, path).select(*df.columns, row.alias(name))
 
 
 def hadoop_fs(spark: SparkSession, path: str):
