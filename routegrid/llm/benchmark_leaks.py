@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routegrid.llm.textarrays import IS_SPACE, LOWER, prefix_sums, range_hash, text_chunks
-from routegrid.session import numbered
+from routegrid.session import free_name, numbered
 
 Q = 8
 MAX_ERROR = 0.08
@@ -183,6 +183,7 @@ def find_leaks(
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with their columns, that hold no benchmark text. Rows may share
     a doc_id or have none."""
-    rows = numbered(docs)
-    leaks = find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    row = free_name(docs, "_row")
+    rows = numbered(docs, row)
+    leaks = find_leaks(rows.select(F.col(row).alias("doc_id"), "text"), benchmark)
+    return rows.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*docs.columns)

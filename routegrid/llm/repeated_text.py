@@ -16,8 +16,10 @@ work is first cut down to where repeats can be, without losing any:
 An anchor with so many different pieces that one task could not sort them is
 spread out instead: its windows are counted by fingerprint.
 
-Texts are UTF-8 bytes; a null text is empty. Matches never cross documents.
-Columns other than doc_id and text are ignored.
+Texts are UTF-8 bytes; a null text is empty. Matches never cross documents. Every row
+is a document of its own, so rows that share a doc_id, have none or are given twice
+repeat each other. Columns other than doc_id and text are ignored, whatever their
+names. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 
 from routegrid.llm.suffix_array import suffix_array
 from routegrid.llm.textarrays import prefix_sums, range_hash, text_chunks
-from routegrid.session import ensure_checkpoint_dir, numbered
+from routegrid.session import ensure_checkpoint_dir, free_name, numbered
 
 LENGTH = 200
 _ANCHOR = 50
@@ -180,7 +182,8 @@ def _counted_matches(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, text and spans (from, to) of the documents with repeated strings.
+    """doc_id, text and spans (from, to) of the documents with repeated strings. Here
+    every row needs a doc_id of its own.
 
     Spans are byte ranges; they may touch or overlap."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -282,11 +285,13 @@ def _cut(repeated: DataFrame, characters: bool) -> DataFrame:
 def repeats_by_document(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
     kept_sha256, the hash of the remaining bytes."""
-    cut = _cut(repeated_spans(docs, length), characters=False)
+    row = free_name(docs, "_row")
+    rows = numbered(docs, row)
+    cut = _cut(repeated_spans(rows.select(F.col(row).alias("doc_id"), "text"), length), characters=False)
     text = F.encode(F.coalesce("text", F.lit("")), "utf-8")
     return (
-        docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
-        .join(cut, "doc_id", "left")
+        rows.select(row, "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+        .join(cut.withColumnRenamed("doc_id", row), row, "left")
         .select(
             "doc_id",
             "n_bytes",
@@ -303,11 +308,12 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Characters that are only partly inside a repeated string stay. A document
     that is repeated as a whole stays with an empty text. Rows may share a doc_id
     or have none."""
-    rows = numbered(docs)
-    spans = repeated_spans(rows.select(F.col("_row").alias("doc_id"), "text"), length)
-    cut = _cut(spans, characters=True).select(F.col("doc_id").alias("_row"), "rest")
-    text = F.coalesce("rest", "text")
-    cleaned = rows.join(cut, "_row", "left").withColumn("text", text)
+    row, rest = free_name(docs, "_row"), free_name(docs, "rest")
+    rows = numbered(docs, row)
+    spans = repeated_spans(rows.select(F.col(row).alias("doc_id"), "text"), length)
+    cut = _cut(spans, characters=True).select(F.col("doc_id").alias(row), F.col("rest").alias(rest))
+    cleaned = rows.join(cut, row, "left").withColumn("text", F.coalesce(rest, "text"))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest")).cast(docs.schema["n_chars"].dataType))
+        n_chars = F.when(F.col(rest).isNull(), F.col("n_chars")).otherwise(F.length(rest))
+        cleaned = cleaned.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)

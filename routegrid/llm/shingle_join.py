@@ -23,6 +23,8 @@ A group larger than a block is compared block against block in separate tasks.
 Words are runs of characters other than white space, A-Z lower-cased. A text
 with fewer words than a shingle is one shingle; null, empty and wordless texts
 have no shingles and link with nothing. An empty table gives an empty result.
+Every row is a document of its own: rows that share a doc_id, have none or are given
+twice link by their texts. Other columns are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ from pyspark.sql import functions as F
 
 from routegrid.llm.components import components
 from routegrid.llm.textarrays import distinct_per_row, ngram_hashes, text_chunks, word_hashes
-from routegrid.session import ensure_checkpoint_dir, numbered
+from routegrid.session import ensure_checkpoint_dir, free_name, numbered
 
 WORDS = 5
 PERCENT = 80
@@ -286,12 +288,8 @@ def _meetings(members: DataFrame) -> DataFrame:
     )
 
 
-def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id (the smallest doc_id that
-    links lead to, its own included) and n_links, the different sets it links with.
-
-    Two documents link when their sets' intersection is at least ``percent``
-    per cent of their union."""
+def _linked(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The columns of :func:`similar_documents` for rows that each have a doc_id of their own."""
     ensure_checkpoint_dir(docs.sparkSession)
     summary = shingle_sets(docs, n).checkpoint()
     sets = summary.where("node is not null")
@@ -325,12 +323,30 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
     )
 
 
+def _linked_rows(rows: DataFrame, row: str, n: int, percent: int) -> DataFrame:
+    """``row``, doc_id, n_shingles, n_links and group, the smallest ``row`` that links lead to."""
+    found = _linked(rows.select(F.col(row).alias("doc_id"), "text"), n, percent)
+    found = found.select(F.col("doc_id").alias(row), "n_shingles", "n_links", F.col("component_id").alias("group"))
+    return found.join(rows.select(row, "doc_id"), row)
+
+
+def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id (the smallest doc_id that
+    links lead to, its own included) and n_links, the different sets it links with.
+
+    Two documents link when their sets' intersection is at least ``percent``
+    per cent of their union. A component whose rows all lack a doc_id has no id either."""
+    row = free_name(docs, "_row")
+    linked = _linked_rows(numbered(docs, row), row, n, percent).checkpoint()
+    lowest = linked.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return linked.join(lowest, "group").select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def drop_similar(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents, with their columns, of which one of each linked group stays:
     the one with the smallest doc_id. Rows may share a doc_id or have none."""
-    rows = numbered(docs)
-    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), n, percent)
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    stays = groups.groupBy("component_id").agg(first).select("first._row")
-    return rows.join(stays, "_row", "left_semi").select(*docs.columns)
+    row = free_name(docs, "_row")
+    rows = numbered(docs, row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))).alias("first")
+    stays = _linked_rows(rows, row, n, percent).groupBy("group").agg(first).select(F.col("first.row").alias(row))
+    return rows.join(stays, row, "left_semi").select(*docs.columns)

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routegrid.llm.textarrays import LOWER, distinct_per_row, prefix_sums, range_hash, text_chunks, words
-from routegrid.session import ensure_checkpoint_dir, numbered
+from routegrid.session import ensure_checkpoint_dir, free_name, numbered
 
 MAX_LABELLED = 20_000
 LEXICON_SIZE = 2_000
@@ -244,6 +244,7 @@ def toxicity_by_document(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
     """The documents, with their columns, whose score stays below ``reject_from``.
     Rows may share a doc_id or have none."""
-    rows = numbered(docs)
-    rejected = score_toxicity(rows, labels, key="_row").where(F.col("score") >= reject_from).select("_row")
-    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)
+    row = free_name(docs, "_row")
+    rows = numbered(docs, row)
+    rejected = score_toxicity(rows, labels, key=row).where(F.col("score") >= reject_from).select(row)
+    return rows.join(rejected, row, "left_anti").select(*docs.columns)
