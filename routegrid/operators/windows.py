@@ -3,17 +3,23 @@
 Sliding windows multiply every ride by size/slide (30 by default). Counting
 is therefore done in two steps: rides are first reduced to one row per slide
 unit (a minute by default) and route, with map-side partial aggregation, and
-only those rows are expanded into their windows and summed. On dense input
-the expansion then runs over aggregated rows instead of raw rides; the
-result is identical because windows start and end on whole slide units.
+only those rows are added up, one window after the other, by tasks that each have
+a stretch of time (see :mod:`routegrid.operators.time_blocks`). The result is
+identical because windows start and end on whole slide units.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from routegrid.config import DEFAULT_WINDOWS, Windows
+from routegrid.operators.time_blocks import MINUTE_US, best_first, blocks_of, numbered_keys, starts_of, window_totals
 from routegrid.schema import ROUTE_COLUMNS
 
 EVENT_TIME = "dropoff_datetime"
@@ -67,28 +73,67 @@ def counts_to_merge(rides: DataFrame, keys: list[str], windows: Windows = DEFAUL
     )
 
 
+def add_up_units(
+    units: DataFrame, keys: list[str], counts: list[str], windows: Windows = DEFAULT_WINDOWS, best: int | None = None, rank: str | None = None
+) -> DataFrame:
+    """Per sliding window and key: the sums of ``counts`` and the latest drop-off.
+
+    ``units`` has ``keys`` (whole numbers), ``latest_dropoff`` and ``counts``; all rides
+    of a row belong to the same windows. With ``best``, only the keys among the best so
+    many of each window by the first count, then latest drop-off, ties kept. ``rank``
+    names a column for a key's place in that order; full ties share one.
+    """
+
+    def add_up(block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        times = rows["latest"].to_numpy()
+        order = times.argsort(kind="stable")
+        key_values = [rows[k].to_numpy()[order] for k in keys]
+        numbers, examples = numbered_keys(key_values)
+        starts, size = starts_of(block[0].as_py(), windows), windows.size_minutes * MINUTE_US
+        for start, found, sums, latest in window_totals(starts, size, times[order], numbers, [rows[c].to_numpy()[order] for c in counts]):
+            ranks = []
+            if rank or best:
+                at, places = best_first(sums[0], latest, best)
+                found, sums, latest, ranks = found[at], [s[at] for s in sums], latest[at], [places.astype("int32")] if rank else []
+            values = [pa.repeat(pa.scalar(start, pa.int64()), len(found)), *[k[examples[found]] for k in key_values], latest, *sums, *ranks]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names)
+
+    fields = [T.StructField("start", T.LongType()), *[units.schema[k] for k in keys], T.StructField("latest", T.LongType())]
+    fields += [T.StructField(c, T.LongType()) for c in counts] + ([T.StructField(rank, T.IntegerType())] if rank else [])
+    names = [f.name for f in fields]
+    block = F.explode(blocks_of(F.col("latest_dropoff"), windows)).alias("block")
+    held = units.select(block, *keys, F.unix_micros("latest_dropoff").alias("latest"), *counts)
+    return held.groupBy("block").applyInArrow(add_up, T.StructType(fields)).select(
+        F.timestamp_micros("start").alias("window_start"),
+        F.timestamp_micros(F.col("start") + windows.size_minutes * MINUTE_US).alias("window_end"),
+        *keys,
+        F.timestamp_micros("latest").alias("latest_dropoff"),
+        *names[len(keys) + 2 :],
+    )
+
+
+def whole_units(windows: Windows) -> Windows:
+    """``windows`` with the longest slide of which every window holds whole ones only."""
+    return Windows(windows.size_minutes, math.gcd(windows.size_minutes, windows.slide_minutes))
+
+
 def window_counts(
-    rides: DataFrame,
-    keys: list[str],
-    windows: Windows = DEFAULT_WINDOWS,
+    rides: DataFrame, keys: list[str], windows: Windows = DEFAULT_WINDOWS, best: int | None = None, rank: str | None = None
 ) -> DataFrame:
     """Per sliding window and key: ride count and latest drop-off.
 
     ``keys`` are the grouping columns besides the window (the four route
     indexes, or one cell). Rides must already be filtered to usable ones.
+    ``best`` and ``rank`` are those of :func:`add_up_units`.
     """
-    counts = counts_to_merge(rides, keys, windows).groupBy("window_start", *keys).agg(
-        F.sum("ride_count").alias("ride_count"), F.max("latest_dropoff").alias("latest_dropoff")
-    )
-    # The end follows from the start, so it is added after the shuffle.
-    return counts.withColumn("window_end", window_end(F.col("window_start"), windows))
+    return add_up_units(unit_route_counts(rides, whole_units(windows), keys), keys, ["ride_count"], windows, best, rank)
 
 
-def route_window_counts(rides: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Per sliding window and route: ride count and latest drop-off, no cut."""
-    return window_counts(rides, ROUTE_COLUMNS, windows).select(
-        "window_start", "window_end", *ROUTE_COLUMNS, "latest_dropoff", "ride_count"
-    )
+def route_window_counts(rides: DataFrame, windows: Windows = DEFAULT_WINDOWS, best: int | None = None) -> DataFrame:
+    """Per sliding window and route: number of rides and latest drop-off. With ``best``,
+    only the routes among the best so many of their window, ties kept."""
+    return window_counts(rides, ROUTE_COLUMNS, windows, best)
 
 
 def tumbling_route_counts(rides: DataFrame, minutes: int = 60) -> DataFrame:
