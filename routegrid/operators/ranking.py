@@ -13,8 +13,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routegrid.config import TOP_N
+from routegrid.config import DEFAULT_WINDOWS, TOP_N, Windows
 from routegrid.operators.global_rank import global_rank
+from routegrid.operators.windows import window_counts
 from routegrid.schema import ROUTE_COLUMNS
 
 
@@ -40,11 +41,11 @@ def rank_routes(counts: DataFrame, partition: list[str] | None = None, name: str
     return counts.withColumn(name, F.rank().over(_score_window(partition)))
 
 
-def rank_all_routes(counts: DataFrame, partition: list[str] | None = None, name: str = "route_rank") -> DataFrame:
-    """:func:`rank_routes` without a cut, for windows of any size: a window's
-    routes are spread over several range partitions instead of one task."""
-    partition = ["window_start"] if partition is None else partition
-    return global_rank(counts, score_order(), name, within=partition)
+def rank_all_routes(rides: DataFrame, windows: Windows = DEFAULT_WINDOWS, name: str = "route_rank") -> DataFrame:
+    """The counts of all routes in every window over ``rides``, ranked as by
+    :func:`rank_routes` without a cut. Windows are ranked where they are counted, so
+    their routes are neither moved nor sorted again."""
+    return window_counts(rides, ROUTE_COLUMNS, windows, rank=name)
 
 
 def top_routes(counts: DataFrame, n: int = TOP_N, partition: list[str] | None = None, name: str = "route_rank") -> DataFrame:

@@ -84,10 +84,7 @@ def minute_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route of every window with its rank."""
-    counts = pipelines.window_route_counts(_trips(spark, data_dir))
-    return ranking.rank_all_routes(counts).select(
-        "window_start", "window_end", *ROUTE_COLUMNS, "latest_dropoff", "ride_count", "route_rank"
-    )
+    return ranking.rank_all_routes(pipelines.routed_rides(_trips(spark, data_dir)))
 
 
 def top_routes_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,3 +33,10 @@ def test_windows_of_any_slide_hold_their_rides(rides, size, slide):
 def test_a_ride_goes_to_two_blocks_instead_of_thirty_windows(rides):
     blocks = rides.select(F.size(blocks_of(F.col("dropoff_datetime"), DEFAULT_WINDOWS)).alias("n"))
     assert blocks.agg(F.max("n")).first()[0] == 2
+
+
+def test_all_routes_are_ranked_where_they_are_counted(rides):
+    want = ranking.rank_routes(windows.route_window_counts(rides))
+    got = ranking.rank_all_routes(rides)
+    assert canonical_rows(got.collect()) == canonical_rows(want.collect())
+    assert "Window [" not in got._jdf.queryExecution().executedPlan().toString()
