@@ -24,15 +24,18 @@ def routed_rides(rides: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return in_grid_rides(project_rides(rides), grid).select("dropoff_datetime", *ROUTE_COLUMNS)
 
 
-def window_route_counts(rides: DataFrame, grid: Grid = DEFAULT_GRID, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    return route_window_counts(routed_rides(rides, grid), windows)
+def window_route_counts(
+    rides: DataFrame, grid: Grid = DEFAULT_GRID, windows: Windows = DEFAULT_WINDOWS, best: int | None = None
+) -> DataFrame:
+    """Counts per window and route; with ``best``, of each window's best routes only."""
+    return route_window_counts(routed_rides(rides, grid), windows, best)
 
 
 def frequent_routes(
     rides: DataFrame, n: int = TOP_N, grid: Grid = DEFAULT_GRID, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Top ``n`` routes with ties in every sliding window."""
-    ranked = top_routes(window_route_counts(rides, grid, windows), n)
+    ranked = top_routes(window_route_counts(rides, grid, windows, best=n), n)
     return ranked.select(
         "window_start", "window_end", *ROUTE_COLUMNS, "latest_dropoff", "ride_count", "route_rank"
     )
@@ -43,10 +46,8 @@ def frequent_routes_to_csv(rides: DataFrame, path: str, n: int = TOP_N) -> None:
     write_ranked_csv(frequent_routes(rides, n), path)
 
 
-def cell_window_counts(rides: DataFrame, end: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Per sliding window and ``end`` cell ("pickup" or "dropoff")."""
-    keys = [f"{end}_row", f"{end}_col"]
-    return window_counts(routed_rides(rides), keys, windows).select(
-        "window_start", "window_end", *keys, "latest_dropoff", "ride_count"
-    )
+def cell_window_counts(rides: DataFrame, end: str, windows: Windows = DEFAULT_WINDOWS, best: int | None = None) -> DataFrame:
+    """Per sliding window and ``end`` cell ("pickup" or "dropoff"); with ``best``, the
+    best cells of each window only."""
+    return window_counts(routed_rides(rides), [f"{end}_row", f"{end}_col"], windows, best)
 

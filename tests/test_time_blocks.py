@@ -40,3 +40,10 @@ def test_all_routes_are_ranked_where_they_are_counted(rides):
     got = ranking.rank_all_routes(rides)
     assert canonical_rows(got.collect()) == canonical_rows(want.collect())
     assert "Window [" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_the_best_routes_of_a_window_leave_its_task(rides):
+    counts = windows.route_window_counts(rides)
+    best = windows.route_window_counts(rides, best=2)
+    assert 0 < best.count() < counts.count()
+    assert canonical_rows(best.collect()) == canonical_rows(ranking.top_routes(counts, 2).drop("route_rank").collect())
