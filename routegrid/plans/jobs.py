@@ -89,7 +89,7 @@ def route_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_routes_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most ten routes per window, full ties broken by route."""
-    return ranking.top_routes_exact(pipelines.window_route_counts(_trips(spark, data_dir)), TOP_N)
+    return ranking.top_routes_exact(pipelines.window_route_counts(_trips(spark, data_dir), best=TOP_N), TOP_N)
 
 
 def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
