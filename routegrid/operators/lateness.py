@@ -214,7 +214,7 @@ def live_leaderboards(
     ``batch_id`` is the last batch that added an accepted ride to the window.
     """
     accepted = accepted_rides(trips, grid, delay_minutes)
-    boards = leaderboards(route_window_counts(accepted, windows), n)
+    boards = leaderboards(route_window_counts(accepted, windows, best=n), n)
     last = _window_totals(accepted, {"batch_id": (F.max, "batch_id")}, windows).select("window_start", "batch_id")
     return boards.join(last, "window_start").select("batch_id", "window_start", "window_end", "top")
 
@@ -229,70 +229,18 @@ def live_static_differences(
     return _differences(joined, n)
 
 
-def static_and_live_counts(
-    trips: DataFrame, grid: Grid = DEFAULT_GRID, windows: Windows = DEFAULT_WINDOWS, delay_minutes: int = LATE_DELAY_MINUTES
+def static_vs_live(
+    trips: DataFrame,
+    n: int = TOP_N,
+    grid: Grid = DEFAULT_GRID,
+    windows: Windows = DEFAULT_WINDOWS,
+    delay_minutes: int = LATE_DELAY_MINUTES,
 ) -> DataFrame:
-    """Per window and route, in one aggregation: counts over all in-grid rides
-    (``ride_count``, ``latest_dropoff``) and over accepted ones only
-    (``accepted_count``, ``accepted_latest``)."""
-    judged = late_rides(trips, grid, delay_minutes)
-    unit = slide_unit(F.col("dropoff_datetime"), windows).alias("unit")
-    units = judged.groupBy(unit, *ROUTE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("ride_count"),
-        F.max("dropoff_datetime").alias("latest_dropoff"),
-        F.count(F.when(F.col("accepted"), True)).alias("accepted_count"),
-        F.max(F.when(F.col("accepted"), F.col("dropoff_datetime"))).alias("accepted_latest"),
-    )
-    expanded = units.select(
-        F.window("unit", windows.size, windows.slide).start.alias("window_start"),
-        *ROUTE_COLUMNS,
-        "ride_count",
-        "latest_dropoff",
-        "accepted_count",
-        "accepted_latest",
-    )
-    counts = expanded.groupBy("window_start", *ROUTE_COLUMNS).agg(
-        F.sum("ride_count").alias("ride_count"),
-        F.max("latest_dropoff").alias("latest_dropoff"),
-        F.sum("accepted_count").alias("accepted_count"),
-        F.max("accepted_latest").alias("accepted_latest"),
-    )
-    return counts.withColumn("window_end", window_end(F.col("window_start"), windows))
-
-
-def static_vs_live(trips: DataFrame, n: int = TOP_N, **params) -> DataFrame:
     """Windows whose live leaderboard (accepted rides) differs from the static
-    one (all in-grid rides).
-
-    Both leaderboards come from one aggregation and one ranking: every window
-    and route yields a static and (if it has accepted rides) a live
-    candidate, ranked per window and kind.
-    """
-    counts = static_and_live_counts(trips, **params)
-    candidate = F.explode(
-        F.array(
-            F.struct(F.lit("static").alias("kind"), F.col("ride_count").alias("c"), F.col("latest_dropoff").alias("t")),
-            F.struct(F.lit("live").alias("kind"), F.col("accepted_count").alias("c"), F.col("accepted_latest").alias("t")),
-        )
-    )
-    both = (
-        counts.select("window_start", "window_end", *ROUTE_COLUMNS, candidate.alias("v"))
-        .where(F.col("v.c") > 0)
-        .select(
-            "window_start",
-            "window_end",
-            F.col("v.kind").alias("kind"),
-            *ROUTE_COLUMNS,
-            F.col("v.c").alias("ride_count"),
-            F.col("v.t").alias("latest_dropoff"),
-        )
-    )
-    boards = leaderboards(both, n, group=["window_start", "window_end", "kind"])
-    paired = boards.groupBy("window_start", "window_end").agg(
-        F.first(F.when(F.col("kind") == "static", F.col("top")), ignorenulls=True).alias("top"),
-        F.first(F.when(F.col("kind") == "live", F.col("top")), ignorenulls=True).alias("live_top"),
-    )
-    return _differences(paired, n)
+    one (all in-grid rides)."""
+    judged = late_rides(trips, grid, delay_minutes)
+    boards = [leaderboards(route_window_counts(rides, windows, best=n), n) for rides in (judged, judged.where("accepted"))]
+    return live_static_differences(*boards, n)
 
 
 def _differences(joined: DataFrame, n: int) -> DataFrame:
