@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routegrid.config import DEFAULT_WINDOWS, TOP_N, Windows
 from routegrid.operators.ranking import top_routes
-from routegrid.operators.windows import counts_to_merge, window_end
+from routegrid.operators.windows import add_up_units, unit_route_counts, whole_units
 from routegrid.schema import ROUTE_COLUMNS
 
 COLUMNS = ["window_start", "window_end", *ROUTE_COLUMNS, "latest_dropoff", "ride_count", "backlog_rides", "route_rank", "previous_rank"]
@@ -20,21 +20,15 @@ def backfill_ranking(rides: DataFrame, backlog: DataFrame, ranked: DataFrame, n:
     counted and ranked anew; the others keep their rows. ``backlog_rides`` says how many
     rides come from the backlog, and ``previous_rank`` is the route's rank in ``ranked``.
     """
-    late = counts_to_merge(backlog, ROUTE_COLUMNS, windows)
-    # One row for each window: a number that grows with the time covered, not with rides.
-    touched = late.select("window_start").distinct()
-    known = counts_to_merge(rides, ROUTE_COLUMNS, windows).join(touched, "window_start", "left_semi")
-    counts = (
-        known.withColumn("backlog_rides", F.lit(0).cast("long"))
-        .unionByName(late.withColumn("backlog_rides", F.col("ride_count")))
-        .groupBy("window_start", *ROUTE_COLUMNS)
-        .agg(
-            F.sum("ride_count").alias("ride_count"),
-            F.max("latest_dropoff").alias("latest_dropoff"),
-            F.sum("backlog_rides").alias("backlog_rides"),
-        )
-        .withColumn("window_end", window_end(F.col("window_start"), windows))
-    )
+    known, late = (unit_route_counts(r, whole_units(windows)) for r in (rides, backlog))
+    # One row for each window or unit: numbers that grow with the time covered, not with rides.
+    touched = late.select("unit").distinct().select(F.window("unit", windows.size, windows.slide).alias("w")).select("w.*").distinct()
+    unit = F.expr(f"INTERVAL {whole_units(windows).slide_minutes} MINUTES")
+    held = touched.select(F.explode(F.sequence("start", F.col("end") - unit, unit)).alias("unit")).distinct()
+    touched = touched.select(F.col("start").alias("window_start"))
+    both = known.join(held, "unit", "left_semi").withColumn("backlog_rides", F.lit(0).cast("long"))
+    both = both.unionByName(late.withColumn("backlog_rides", F.col("ride_count")))
+    counts = add_up_units(both, ROUTE_COLUMNS, ["ride_count", "backlog_rides"], windows, best=n).join(touched, "window_start", "left_semi")
     previous = ranked.select("window_start", *ROUTE_COLUMNS, F.col("route_rank").alias("previous_rank"))
     restated = top_routes(counts, n).join(previous, ["window_start", *ROUTE_COLUMNS], "left")
     kept = ranked.join(touched, "window_start", "left_anti").withColumns(
