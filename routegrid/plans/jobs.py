@@ -347,9 +347,14 @@ def _replay(spark: SparkSession, table: DataFrame, name: str, start: Callable[[D
     return out
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the route streams need of every delivered ride."""
+    return _trips(spark, data_dir).select(*pipelines.RIDE_INPUT, "source_file")
+
+
 def frequent_routes_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job over trips; returns every leaderboard update it logged."""
-    out = _replay(spark, _trips(spark, data_dir), "frequent_routes_live", live.start_live_leaderboards)
+    out = _replay(spark, _deliveries(spark, data_dir), "frequent_routes_live", live.start_live_leaderboards)
     return live.read_live_log(spark, out)
 
 
@@ -363,13 +368,13 @@ def live_latest_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_update_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job over trips, appending each batch's updates to a text log; returns
     the log's lines."""
-    out = _replay(spark, _trips(spark, data_dir), "live_update_lines", partial(live.start_live_leaderboards, text=True))
+    out = _replay(spark, _deliveries(spark, data_dir), "live_update_lines", partial(live.start_live_leaderboards, text=True))
     return read_update_lines(spark, f"{out}/lines")
 
 
 def frequent_routes_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot job over trips; returns the result published after the last batch."""
-    out = _replay(spark, _trips(spark, data_dir), "frequent_routes_snapshot", snapshot.start_snapshot)
+    out = _replay(spark, _deliveries(spark, data_dir), "frequent_routes_snapshot", snapshot.start_snapshot)
     return snapshot.read_snapshot(spark, out)
 
 
@@ -385,7 +390,7 @@ def format_snapshot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
         return snapshot.start_snapshot(stream, out, checkpoint, text_path=f"{out}/text")
 
-    out = _replay(spark, _trips(spark, data_dir), "format_snapshot_lines", start)
+    out = _replay(spark, _deliveries(spark, data_dir), "format_snapshot_lines", start)
     return spark.read.text(f"{out}/text").select(F.col("value").alias("line"))
 
 

@@ -1,57 +1,111 @@
-"""Rides reduced to counts before they meet a stream's keyed state.
+"""The keyed state of the stream jobs: route counts of windows.
 
-A streaming query cannot aggregate twice, so the first reduction happens inside
-the tasks that read a batch: each counts its rides per slide unit (a minute
-by default) and route. State functions then get these counts, and rides are never
-repeated for every window that holds them.
+Where nothing expires, each ride goes to the one or two blocks of neighbouring windows that
+hold it, so neither the way to the state nor the state repeats it for every window. A
+block keeps its rides counted per slide unit (a minute by default) and route, and adds up
+only those windows that a batch's rides fall in. Where windows expire, each has a state of
+its own, which is freed with it and holds one count for each route.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from routegrid.config import Grid, Windows
-from routegrid.functions.grid import route_key
-from routegrid.operators.cells import in_grid_rides
+from routegrid.functions.grid import route_key, route_of_key
+from routegrid.operators.cells import COORDINATES, in_grid_rides
+from routegrid.operators.time_blocks import MINUTE_US, best_first, blocks_of, numbered_keys, starts_of, window_totals
+from routegrid.operators.windows import whole_units
 
-MINUTE_US = 60_000_000
+#: Latest drop-off, packed route and rides of every unit and route, as 64-bit numbers.
+BLOCK_STATE = "counts binary"
+BEST_ROUTES = "start long, routes array<long>, counts array<long>, latest array<long>"
 
-UNIT_COUNTS = "unit timestamp, route long, latest_dropoff timestamp, times array<timestamp>, rides array<long>"
 
+def merged_units(times: np.ndarray, routes: np.ndarray, rides: np.ndarray, unit: int | None) -> np.ndarray:
+    """One column for each unit and route, in the order of their latest times. Without
+    ``unit``, all times are of one."""
+    units = times // unit if unit else np.zeros_like(times)
+    order = np.lexsort((times, routes, units))
+    times, routes, rides, units = times[order], routes[order], rides[order], units[order]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(units) != 0) | (np.diff(routes) != 0)]))
+    last = np.append(first[1:], len(order)) - 1
+    merged = np.stack([times[last], routes[last], np.add.reduceat(rides, first)])
+    return merged[:, merged[0].argsort(kind="stable")]
 
-def unit_minutes(windows: Windows) -> int:
-    """The longest unit of which every window holds whole ones only."""
-    return math.gcd(windows.size_minutes, windows.slide_minutes)
 
+class BlockCounts:
+    """The state function of a block: folds rides in, gives the best routes of their windows.
 
-def _reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = [b for b in batches if b.num_rows]
-    if not batches:
-        return
-    by_time = pa.Table.from_batches(batches).group_by(["unit", "route", "time"]).aggregate([([], "count_all")])
-    units = by_time.group_by(["unit", "route"]).aggregate([("time", "max"), ("time", "list"), ("count_all", "list")])
-    yield from units.select(["unit", "route", "time_max", "time_list", "count_all_list"]).rename_columns(
-        ["unit", "route", "latest_dropoff", "times", "rides"]
-    ).to_batches()
+    With ``expires``, every window is a block of its own, rides at or before the watermark
+    are dropped, and the state is freed once the watermark has passed the window's end.
+    With ``ties``, a window may have more than ``n`` best routes.
+    """
+
+    def __init__(self, n: int, windows: Windows, expires: bool, ties: bool):
+        self.n, self.windows, self.expires, self.ties = n, windows, expires, ties
+        self.size = windows.size_minutes * MINUTE_US
+        self.unit = None if expires else whole_units(windows).slide_minutes * MINUTE_US
+
+    def __call__(self, key: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        new = pd.concat(parts)
+        times, routes = new["time"].to_numpy(), new["route"].to_numpy()
+        if self.expires:
+            on_time = times > state.getCurrentWatermarkMs() * 1000
+            times, routes = times[on_time], routes[on_time]
+            if not len(times):
+                return
+        known = np.frombuffer(state.get[0] if state.exists else b"", dtype=np.int64).reshape(3, -1)
+        units = merged_units(*np.hstack([known, np.stack([times, routes, np.ones_like(times)])]), self.unit)
+        state.update((units.tobytes(),))
+        if self.expires:
+            state.setTimeoutTimestamp(int(key[0] + self.size) // 1000)
+
+        touched = [start for start in starts_of(key[0], self.windows, self.expires) if ((times >= start) & (times < start + self.size)).any()]
+        numbers, examples = numbered_keys([units[1]])
+        boards = []
+        for start, found, (rides,), latest in window_totals(np.array(touched), self.size, units[0], numbers, [units[2]]):
+            best, _ = best_first(rides, latest, self.n)
+            best = best if self.ties else best[: self.n]
+            boards.append((start, units[1][examples[found[best]]], rides[best], latest[best]))
+        yield pd.DataFrame(boards, columns=["start", "routes", "counts", "latest"])
 
 
-def counts_by_task(rides: DataFrame, grid: Grid, windows: Windows) -> DataFrame:
-    """In-grid rides of a batch or table, counted per unit and route by every task.
+def best_routes(rides: DataFrame, n: int, grid: Grid, windows: Windows, delay_minutes: int | None = None, ties: bool = False) -> DataFrame:
+    """A stream of every window that a batch's rides fall in: ``start``, ``end`` and
+    ``routes``, its ``n`` best over all rides so far as structs, best first.
 
-    ``route`` is the packed route. ``times`` holds the distinct drop-off times and
-    ``rides`` how many rides each has; whole seconds make that 60 a minute at most.
+    With ``delay_minutes``, rides so far behind the latest one of earlier batches are dropped.
     """
-    columns = ["dropoff_datetime", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
-    routed = in_grid_rides(rides.select(*columns), grid).select(
-        F.timestamp_micros(
-            F.unix_micros("dropoff_datetime") - F.pmod(F.unix_micros("dropoff_datetime"), F.lit(unit_minutes(windows) * MINUTE_US))
-        ).alias("unit"),
+    expires = delay_minutes is not None
+    located = in_grid_rides(rides.select("dropoff_datetime", *COORDINATES), grid)
+    if expires:
+        located = located.withWatermark("dropoff_datetime", f"{delay_minutes} minutes")
+    # State functions take times as whole microseconds; the watermark needs the column itself.
+    held = located.select(
+        F.explode(blocks_of(F.col("dropoff_datetime"), windows, single=expires)).alias("start"),
         route_key(grid).alias("route"),
-        F.col("dropoff_datetime").alias("time"),
+        F.unix_micros("dropoff_datetime").alias("time"),
+        *(["dropoff_datetime"] if expires else []),
+    )
+    timeout = GroupStateTimeout.EventTimeTimeout if expires else GroupStateTimeout.NoTimeout
+    best = held.groupBy("start").applyInPandasWithState(BlockCounts(n, windows, expires, ties), BEST_ROUTES, BLOCK_STATE, "update", timeout)
+
+    def slot(s: Column) -> Column:
+        return F.struct(*route_of_key(s["routes"], grid), s["counts"].alias("ride_count"), F.timestamp_micros(s["latest"]).alias("latest_dropoff"))
+
+    return best.select(
+        F.timestamp_micros("start").alias("window_start"),
+        F.timestamp_micros(F.col("start") + windows.size_minutes * MINUTE_US).alias("window_end"),
+        F.transform(F.arrays_zip("routes", "counts", "latest"), slot).alias("routes"),
     )
-    return routed.mapInArrow(_reduced, UNIT_COUNTS)

@@ -8,8 +8,8 @@ window frees its state once the watermark has passed it.
 The watermark is the latest in-grid drop-off of all earlier batches minus the
 delay, and epoch 0 for the first. A ride at or before it is dropped from every
 window, including windows that are still open. Spark's own filter of late rows works
-one batch behind and per row of counts, so the state function judges each
-drop-off time itself. Watermarks are in whole milliseconds.
+one batch behind, so the state function judges each drop-off time itself. Watermarks
+are in whole milliseconds.
 
 Updates are logged per batch under ``log/batch_id=<batch>``, and if asked for also as
 text lines under ``lines/batch_id=<batch>``. A retried batch starts from the same
@@ -18,81 +18,23 @@ state and overwrites its own folders.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from routegrid.config import DEFAULT_GRID, DEFAULT_WINDOWS, LATE_DELAY_MINUTES, TOP_N, Grid, Windows
-from routegrid.functions.grid import route_of_key
 from routegrid.operators.ranking import pad_slots
 from routegrid.session import temporary_settings
 from routegrid.sources.sinks import read_log_batch, read_update_log, write_lines_batch, write_log_batch
-from routegrid.streaming.counts import MINUTE_US, counts_by_task
-
-#: A window's routes (packed), how many rides each has, and its latest drop-off.
-WINDOW_STATE = "routes array<long>, counts array<long>, latest array<long>"
-
-
-class WindowCounts:
-    """The state function of a window: folds new counts in, gives its best routes."""
-
-    def __init__(self, n: int, windows: Windows):
-        self.n = n
-        self.size_us = windows.size_minutes * MINUTE_US
-
-    def __call__(self, key: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        new = pd.concat(parts)
-        times, rides = np.concatenate(new["times"].to_numpy()), np.concatenate(new["rides"].to_numpy())
-        routes = np.repeat(new["route"].to_numpy(), new["times"].str.len())
-        on_time = times > state.getCurrentWatermarkMs() * 1000
-        if not on_time.any():
-            return
-        known = state.get if state.exists else ([], [], [])
-        known_routes, known_counts, known_latest = (np.array(v, dtype=np.int64) for v in known)
-        routes, at = np.unique(np.concatenate([known_routes, routes[on_time]]), return_inverse=True)
-        counts, latest = np.zeros((2, len(routes)), dtype=np.int64)
-        np.add.at(counts, at, np.concatenate([known_counts, rides[on_time]]))
-        latest[:] = np.iinfo(np.int64).min
-        np.maximum.at(latest, at, np.concatenate([known_latest, times[on_time]]))
-        state.update((routes.tolist(), counts.tolist(), latest.tolist()))
-        state.setTimeoutTimestamp(int(key[0] + self.size_us) // 1000)
-        best = np.lexsort((routes, -latest, -counts))[: self.n]
-        yield pd.DataFrame({"start": [key[0]], "routes": [routes[best]], "counts": [counts[best]], "latest": [latest[best]]})
+from routegrid.streaming.counts import best_routes
 
 
 def window_updates(
     rides: DataFrame, n: int = TOP_N, grid: Grid = DEFAULT_GRID, windows: Windows = DEFAULT_WINDOWS, delay_minutes: int = LATE_DELAY_MINUTES
 ) -> DataFrame:
     """A stream of leaderboards: per batch, one for each window with an accepted ride."""
-    counts = counts_by_task(rides, grid, windows).withWatermark("latest_dropoff", f"{delay_minutes} minutes")
-    start = F.window("unit", windows.size, windows.slide).start
-    # State functions take times as whole microseconds; the stream needs latest_dropoff.
-    per_window = counts.select(
-        F.unix_micros(start).alias("start"), "route", F.transform("times", F.unix_micros).alias("times"), "rides", "latest_dropoff"
-    )
-    best = per_window.groupBy("start").applyInPandasWithState(
-        WindowCounts(n, windows), f"start long, {WINDOW_STATE}", WINDOW_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
-    slots = F.transform(
-        F.arrays_zip("routes", "counts", "latest"),
-        lambda s: F.struct(
-            *route_of_key(s["routes"], grid), s["counts"].alias("ride_count"), F.timestamp_micros(s["latest"]).alias("latest_dropoff")
-        ),
-    )
-    return best.select(
-        F.timestamp_micros("start").alias("window_start"),
-        F.timestamp_micros(F.col("start") + windows.size_minutes * MINUTE_US).alias("window_end"),
-        pad_slots(slots, n).alias("top"),
-    )
+    best = best_routes(rides, n, grid, windows, delay_minutes)
+    return best.select("window_start", "window_end", pad_slots(F.col("routes"), n).alias("top"))
 
 
 class UpdateLog:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import canonical_rows
+from helpers import ROUTE_A, at, canonical_rows, ride, rides_df
 from routegrid.config import DEFAULT_WINDOWS, Windows
-from routegrid.operators import ranking, windows
+from routegrid.operators import lateness, ranking, taxis, windows
 from routegrid.operators.time_blocks import blocks_of
 from routegrid.schema import ROUTE_COLUMNS
+from routegrid.streaming.counts import merged_units
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +49,22 @@ def test_only_the_best_routes_of_a_window_leave_its_task(rides):
     best = windows.route_window_counts(rides, best=2)
     assert 0 < best.count() < counts.count()
     assert canonical_rows(best.collect()) == canonical_rows(ranking.top_routes(counts, 2).drop("route_rank").collect())
+
+
+def test_stream_state_has_one_count_for_each_minute_and_route():
+    times, routes = np.array([59, 10, 61, 20, 30]), np.array([7, 7, 7, 8, 7])
+    assert merged_units(times, routes, np.array([1, 2, 1, 1, 1]), 60).tolist() == [[20, 59, 61], [8, 7, 7], [1, 4, 1]]
+    assert merged_units(times, routes, np.array([1, 2, 1, 1, 1]), None).tolist() == [[20, 61], [8, 7], [1, 5]]
+
+
+def test_comparing_live_and_static_boards_repeats_no_ride_for_every_window(spark):
+    plan = lateness.static_vs_live(rides_df(spark, [ride(at("00:10"), ROUTE_A)]))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Expand" not in plan
+
+
+def test_incomes_are_moved_before_they_are_repeated_for_every_minute(spark):
+    columns = "dropoff_datetime timestamp, pickup_row int, pickup_col int, fare_amount float, tip_amount float"
+    profits = taxis.area_profits(spark.createDataFrame([(at("00:50"), 1, 2, 5.0, 1.0)], columns))
+    plan = profits._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode(") < plan.index("Exchange")
+    assert sorted(r.minute for r in profits.collect()) == [at("00:50") + dt.timedelta(minutes=i) for i in range(1, 16)]
