@@ -37,7 +37,7 @@ from routegrid.schema import ROUTE_COLUMNS
 from routegrid.session import remove_own_folder, stored, temporary_settings, use_utc, work_dir
 from routegrid.sources import lines, replay
 from routegrid.sources import rides as sources
-from routegrid.sources.sinks import read_ranked_csv, read_update_lines
+from routegrid.sources.sinks import read_ranked_csv, read_update_lines, read_update_log
 from routegrid.streaming import ingest, live, snapshot
 
 
@@ -361,7 +361,8 @@ def frequent_routes_live(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_latest_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the live job over all of trips, then reduces its log to the newest
     leaderboard of every window."""
-    log = frequent_routes_live(spark, data_dir)
+    out = _replay(spark, _deliveries(spark, data_dir), "live_latest_leaderboards", live.start_live_leaderboards)
+    log = read_update_log(spark, f"{out}/log", in_order=False)
     return boards.latest_leaderboards(log).select("batch_id", "window_start", "window_end", "top")
 
 

@@ -91,11 +91,12 @@ def read_log_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
 
 
 def write_lines_batch(updates: DataFrame, path: str, batch_id: int) -> None:
-    """Appends one micro-batch of updates to a text log, one line each in window order.
+    """Appends one micro-batch of updates to a text log, one line each, in window order
+    within a part file.
 
     The lines go to ``path/batch_id=N``, so a retried batch replaces its earlier ones.
     """
-    lines = updates.orderBy("window_start").select(update_line().alias("value"))
+    lines = updates.sortWithinPartitions("window_start").select(update_line().alias("value"))
     lines.write.mode("overwrite").text(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
@@ -114,10 +115,10 @@ def read_update_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_update_log(spark: SparkSession, path: str) -> DataFrame:
+def read_update_log(spark: SparkSession, path: str, in_order: bool = True) -> DataFrame:
     """All part files of an update log as typed rows, ordered by window, batch and
-    write time (empty before any batch)."""
+    write time unless ``in_order`` is false (empty before any batch)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], UPDATE_LOG_SCHEMA)
     log = spark.read.schema(UPDATE_LOG_SCHEMA).parquet(path).select(*UPDATE_LOG_SCHEMA.fieldNames())
-    return log.orderBy("window_start", "batch_id", "updated_at")
+    return log.orderBy("window_start", "batch_id", "updated_at") if in_order else log
