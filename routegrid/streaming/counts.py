@@ -1,10 +1,10 @@
 """The keyed state of the stream jobs: route counts of windows.
 
-Where nothing expires, each ride goes to the one or two blocks of neighbouring windows that
-hold it, so neither the way to the state nor the state repeats it for every window. A
-block keeps its rides counted per slide unit (a minute by default) and route, and adds up
-only those windows that a batch's rides fall in. Where windows expire, each has a state of
-its own, which is freed with it and holds one count for each route.
+Each ride goes to the one or two blocks of neighbouring windows that hold it, so neither
+the way to the state nor the state repeats it for every window. A block keeps its rides
+counted per slide unit (a minute by default) and route, and adds up only those windows
+that a batch's rides fall in. Where windows expire, a timer at the end of each frees the
+counts that no later window of the block holds, and the last one frees the block.
 """
 
 from __future__ import annotations
@@ -44,19 +44,34 @@ def merged_units(times: np.ndarray, routes: np.ndarray, rides: np.ndarray, unit:
 class BlockCounts:
     """The state function of a block: folds rides in, gives the best routes of their windows.
 
-    With ``expires``, every window is a block of its own, rides at or before the watermark
-    are dropped, and the state is freed once the watermark has passed the window's end.
-    With ``ties``, a window may have more than ``n`` best routes.
+    With ``expires``, rides at or before the watermark are dropped, and counts are freed once
+    the watermark has passed the end of all windows that hold them.
+    With ``updates``, the best routes are those among the routes that a batch has rides of,
+    with ties; so a few late rides do not add up all others once more.
     """
 
-    def __init__(self, n: int, windows: Windows, expires: bool, ties: bool):
-        self.n, self.windows, self.expires, self.ties = n, windows, expires, ties
+    def __init__(self, n: int, windows: Windows, expires: bool, updates: bool):
+        self.n, self.windows, self.expires, self.updates = n, windows, expires, updates
         self.size = windows.size_minutes * MINUTE_US
-        self.unit = None if expires else whole_units(windows).slide_minutes * MINUTE_US
+        self.unit = whole_units(windows).slide_minutes * MINUTE_US
+
+    def keep(self, units: np.ndarray, starts: np.ndarray, state: GroupState) -> None:
+        """Stores the counts that windows after the watermark hold, until the next one ends."""
+        if self.expires:
+            still_open = starts[starts + self.size > state.getCurrentWatermarkMs() * 1000]
+            units = units[:, units[0] >= still_open[0]] if len(still_open) else units[:, :0]
+            if not units.size:
+                state.remove()
+                return
+        state.update((units.tobytes(),))
+        if self.expires:
+            state.setTimeoutTimestamp(int(still_open[0] + self.size) // 1000)
 
     def __call__(self, key: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        starts = starts_of(key[0], self.windows)
+        known = np.frombuffer(state.get[0] if state.exists else b"", dtype=np.int64).reshape(3, -1)
         if state.hasTimedOut:
-            state.remove()
+            self.keep(known, starts, state)
             return
         new = pd.concat(parts)
         times, routes = new["time"].to_numpy(), new["route"].to_numpy()
@@ -64,28 +79,33 @@ class BlockCounts:
             on_time = times > state.getCurrentWatermarkMs() * 1000
             times, routes = times[on_time], routes[on_time]
             if not len(times):
+                if state.exists:
+                    self.keep(known, starts, state)
                 return
-        known = np.frombuffer(state.get[0] if state.exists else b"", dtype=np.int64).reshape(3, -1)
-        units = merged_units(*np.hstack([known, np.stack([times, routes, np.ones_like(times)])]), self.unit)
-        state.update((units.tobytes(),))
-        if self.expires:
-            state.setTimeoutTimestamp(int(key[0] + self.size) // 1000)
-
-        touched = [start for start in starts_of(key[0], self.windows, self.expires) if ((times >= start) & (times < start + self.size)).any()]
+        updated = np.isin(known[1], routes) if self.updates else np.ones(known.shape[1], dtype=bool)
+        units = merged_units(*np.hstack([known[:, updated], np.stack([times, routes, np.ones_like(times)])]), self.unit)
+        every = np.hstack([known[:, ~updated], units])
+        every = every[:, every[0].argsort(kind="stable")]
+        self.keep(every, starts, state)
+        units = units if self.updates else every
+
+        times = np.sort(times)
+        touched = starts[np.searchsorted(times, starts) < np.searchsorted(times, starts + self.size)]
         numbers, examples = numbered_keys([units[1]])
         boards = []
-        for start, found, (rides,), latest in window_totals(np.array(touched), self.size, units[0], numbers, [units[2]]):
+        for start, found, (rides,), latest in window_totals(touched, self.size, units[0], numbers, [units[2]]):
             best, _ = best_first(rides, latest, self.n)
-            best = best if self.ties else best[: self.n]
+            best = best if self.updates else best[: self.n]
             boards.append((start, units[1][examples[found[best]]], rides[best], latest[best]))
         yield pd.DataFrame(boards, columns=["start", "routes", "counts", "latest"])
 
 
-def best_routes(rides: DataFrame, n: int, grid: Grid, windows: Windows, delay_minutes: int | None = None, ties: bool = False) -> DataFrame:
+def best_routes(rides: DataFrame, n: int, grid: Grid, windows: Windows, delay_minutes: int | None = None, updates: bool = False) -> DataFrame:
     """A stream of every window that a batch's rides fall in: ``start``, ``end`` and
     ``routes``, its ``n`` best over all rides so far as structs, best first.
 
     With ``delay_minutes``, rides so far behind the latest one of earlier batches are dropped.
+    With ``updates``, only routes that the batch has rides of are given, ties kept.
     """
     expires = delay_minutes is not None
     located = in_grid_rides(rides.select("dropoff_datetime", *COORDINATES), grid)
@@ -93,13 +113,13 @@ def best_routes(rides: DataFrame, n: int, grid: Grid, windows: Windows, delay_mi
         located = located.withWatermark("dropoff_datetime", f"{delay_minutes} minutes")
     # State functions take times as whole microseconds; the watermark needs the column itself.
     held = located.select(
-        F.explode(blocks_of(F.col("dropoff_datetime"), windows, single=expires)).alias("start"),
+        F.explode(blocks_of(F.col("dropoff_datetime"), windows)).alias("start"),
         route_key(grid).alias("route"),
         F.unix_micros("dropoff_datetime").alias("time"),
         *(["dropoff_datetime"] if expires else []),
     )
     timeout = GroupStateTimeout.EventTimeTimeout if expires else GroupStateTimeout.NoTimeout
-    best = held.groupBy("start").applyInPandasWithState(BlockCounts(n, windows, expires, ties), BEST_ROUTES, BLOCK_STATE, "update", timeout)
+    best = held.groupBy("start").applyInPandasWithState(BlockCounts(n, windows, expires, updates), BEST_ROUTES, BLOCK_STATE, "update", timeout)
 
     def slot(s: Column) -> Column:
         return F.struct(*route_of_key(s["routes"], grid), s["counts"].alias("ride_count"), F.timestamp_micros(s["latest"]).alias("latest_dropoff"))

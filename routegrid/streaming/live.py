@@ -1,9 +1,9 @@
 """Incremental leaderboards with late rides dropped: the live route job.
 
-Every sliding window has its counts in Spark's keyed, checkpointed state. A batch
-(one delivered file) changes the state of the windows that its rides fall in and of no
-others, and each of these windows gives its new leaderboard. A timer at the end of a
-window frees its state once the watermark has passed it.
+The counts of neighbouring windows are one block in Spark's keyed, checkpointed state. A
+batch (one delivered file) changes the blocks that its rides fall in and no others, and
+each window with a ride of the batch gives its new leaderboard. A timer at the end of a
+window frees the counts that only it held once the watermark has passed it.
 
 The watermark is the latest in-grid drop-off of all earlier batches minus the
 delay, and epoch 0 for the first. A ride at or before it is dropped from every

@@ -12,17 +12,20 @@ import re
 from functools import partial
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import canonical_rows, ride, rides_df
-from routegrid.config import DEFAULT_GRID
+from routegrid.config import DEFAULT_GRID, DEFAULT_WINDOWS
 from routegrid.plans import jobs
-from routegrid.schema import DELIVERED_RIDE_SCHEMA, TRIP_LINES_SCHEMA
+from routegrid.schema import DELIVERED_RIDE_SCHEMA, TRIP_LINES_SCHEMA, UPDATE_LOG_SCHEMA
 from routegrid.session import work_dir
 from routegrid.sources.replay import stage_deliveries, stream_deliveries
-from routegrid.sources.sinks import read_update_lines
+from routegrid.sources.sinks import read_update_lines, read_update_log, write_log_batch
 from routegrid.streaming import live, snapshot
+from routegrid.streaming.counts import BlockCounts
 
 START = dt.datetime(2025, 3, 1, 23, 0)
 EPOCH = dt.datetime(1970, 1, 1)
@@ -177,3 +180,36 @@ def test_state_of_closed_windows_is_freed(spark, tables):
     kept = spark.read.format("statestore").load(f"{out}/checkpoint").select(F.timestamp_micros("key.start").alias("start"))
     latest = max(time for file, time, route in _deliveries() if time and route in ROUTES and file < "f3")
     assert 0 < kept.count() == kept.where(F.col("start") + F.expr("INTERVAL 30 MINUTES") > latest - MINUTE).count()
+
+
+def test_live_state_keeps_each_ride_in_two_blocks_at_most(spark, tables):
+    out = work_dir(spark, "blocks")
+    staged = stage_deliveries(spark.read.parquet(f"{tables}/trips.parquet"), f"{out}/deliveries")
+    live.start_live_leaderboards(stream_deliveries(spark, staged, DELIVERED_RIDE_SCHEMA), out, f"{out}/checkpoint").awaitTermination()
+    kept = spark.read.format("statestore").load(f"{out}/checkpoint").select("key.start", "value.groupState.counts").collect()
+    latest = max(time for file, time, route in _deliveries() if time and route in ROUTES and file < "f3")
+    first_open = (latest - MINUTE - 30 * MINUTE - EPOCH) // dt.timedelta(microseconds=1)
+    times = [np.frombuffer(r.counts, dtype=np.int64).reshape(3, -1)[0] for r in kept]
+    assert 0 < len(kept) <= 4 and min(t.min() for t in times) >= first_open
+
+
+def test_reducing_the_log_needs_no_order(spark, tmp_path):
+    row = (0, START, START + 30 * MINUTE, START, [])
+    write_log_batch(spark.createDataFrame([row], UPDATE_LOG_SCHEMA), str(tmp_path / "log"), 0)
+    plans = [read_update_log(spark, str(tmp_path / "log"), in_order)._jdf.queryExecution().executedPlan().toString() for in_order in (True, False)]
+    assert ["rangepartitioning" in p for p in plans] == [True, False]
+
+
+def test_a_late_ride_gives_only_its_own_route_to_the_snapshot():
+    class State:
+        exists, hasTimedOut, get = False, False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    minute, state = 60_000_000, State()
+    counts = BlockCounts(3, DEFAULT_WINDOWS, expires=False, updates=True)
+    first, late = (pd.DataFrame({"time": [minute * 5] * len(routes), "route": routes}) for routes in ([7, 7, 8], [8]))
+    found = [pd.concat(counts((minute * 29,), iter([rides]), state)) for rides in (first, late)]
+    assert [[list(r) for r in f["routes"][:1]] for f in found] == [[[7, 8]], [[8]]]
+    assert list(found[1]["counts"][0]) == [2]
