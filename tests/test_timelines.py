@@ -105,3 +105,8 @@ def test_few_pickup_points_are_the_stands(spark):
     got = sorted(tuple(r)[1:] for r in stands.taxi_stands(trips).collect())
     assert got == sorted([(*NW, 1, 0.0), (*NE, 2, 0.0)])
     assert stands.taxi_stands(trips.limit(0)).count() == 0
+
+
+def test_points_of_a_small_square_are_searched_as_one(spark):
+    points = spark.createDataFrame([(1.0, 1.0, 3), (5.0, 1.0, 1), (50.0, 1.0, 2)], "x double, y double, rides long")
+    assert sorted(tuple(r) for r in stands.squares(points).collect()) == [(2.0, 1.0, 4), (50.0, 1.0, 2)]
