@@ -69,6 +69,15 @@ def test_ingest_stream_equals_batch_load(spark):
     assert canonical(read_ingested(spark, out, "bad").toPandas()) == canonical(L.bad_trip_lines(df).toPandas())
 
 
+def test_lines_of_one_file_are_checked_by_several_tasks(spark):
+    df = spark.createDataFrame([("x_01.csv", i, "made up for the test") for i in range(100)], TRIP_LINES_SCHEMA)
+    out = work_dir(spark, "spread")
+    staged = stage_deliveries(df, f"{out}/deliveries")
+    start_line_ingest(stream_deliveries(spark, staged, TRIP_LINES_SCHEMA), out, f"{out}/cp").awaitTermination()
+    bad = read_ingested(spark, out, "bad")
+    assert bad.count() == 100 and len(bad.inputFiles()) > 1
+
+
 def test_missing_earlier_version_stops_the_batch(spark, tmp_path):
     import pytest
 
