@@ -49,7 +49,8 @@ def under_way(rides: DataFrame, key: str) -> DataFrame:
     begin, end = F.col("pickup_datetime"), F.col("dropoff_datetime")
     hour = F.expr("INTERVAL 1 HOUR")
     hours = F.sequence(F.date_trunc("hour", begin), F.date_trunc("hour", end - F.expr("INTERVAL 1 MICROSECOND")), hour)
-    pieces = rides.where(begin < end).select(key, begin, end, F.explode(hours).alias("hour"))
+    # Moved once, before a piece becomes two changes: all that follows is within a key's hour.
+    pieces = rides.where(begin < end).select(key, begin, end, F.explode(hours).alias("hour")).repartition(key, "hour")
     changes = F.inline(
         F.array(
             F.struct(F.greatest(begin, "hour").alias("begin"), F.lit(1).alias("change"), (begin >= F.col("hour")).cast("int").alias("started")),
@@ -90,10 +91,13 @@ def driver_shifts(trips: DataFrame) -> DataFrame:
     A pause of ``PAUSE_HOURS`` between a drop-off and the next pick-up ends a shift. Copies of
     a ride count once, overlapping rides share their minutes, and unknown amounts are 0.
     """
-    rides = timed_rides(trips).where("hack_license is not null").select(*RIDE_COLUMNS).distinct()
+    hour = F.date_trunc("hour", "pickup_datetime").alias("pickup_hour")
+    rides = timed_rides(trips).where("hack_license is not null").select(*RIDE_COLUMNS, hour)
+    # Copies meet in the task that also sums up their driver's hour.
+    rides = rides.repartition("hack_license", "pickup_hour").distinct()
     amounts = [F.when(finite(F.col(c)), F.col(c).cast("double")).otherwise(0.0) for c in ("fare_amount", "tip_amount")]
     # No hour can hold rides of two shifts, so both sides are summed by hour first.
-    work = rides.groupBy("hack_license", F.date_trunc("hour", "pickup_datetime").alias("hour")).agg(
+    work = rides.groupBy("hack_license", "pickup_hour").agg(
         F.min("pickup_datetime").alias("first"),
         F.max("dropoff_datetime").alias("last"),
         F.count("*").alias("rides"),

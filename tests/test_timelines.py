@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import LAT_ROW1, LAT_ROW300, LON_COL1, LON_COL300, at, ride, rides_df
+from helpers import LAT_ROW1, LAT_ROW300, LON_COL1, LON_COL300, ROUTE_A, at, ride, rides_df
 from routegrid.operators import fares, stands, timelines
 from routegrid.schema import DELIVERED_RIDE_SCHEMA
 from routegrid.sources.rides import read_trips
@@ -110,3 +110,9 @@ def test_few_pickup_points_are_the_stands(spark):
 def test_points_of_a_small_square_are_searched_as_one(spark):
     points = spark.createDataFrame([(1.0, 1.0, 3), (5.0, 1.0, 1), (50.0, 1.0, 2)], "x double, y double, rides long")
     assert sorted(tuple(r) for r in stands.squares(points).collect()) == [(2.0, 1.0, 4), (50.0, 1.0, 2)]
+
+
+def test_rides_are_moved_once_for_each_side_of_a_shift(spark):
+    plan = timelines.driver_shifts(rides_df(spark, [ride(at("00:10"), ROUTE_A)]))._jdf.queryExecution().executedPlan().toString()
+    # Rides once for each side, the stretches of a driver's hours, and the sums of the hours.
+    assert plan.count("Exchange hashpartitioning(") == 4
