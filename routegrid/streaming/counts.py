@@ -14,6 +14,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -41,6 +42,23 @@ def merged_units(times: np.ndarray, routes: np.ndarray, rides: np.ndarray, unit:
     return merged[:, merged[0].argsort(kind="stable")]
 
 
+def packed(batches: Iterator[pa.RecordBatch], unit: int) -> Iterator[pa.RecordBatch]:
+    """One row for each slide unit of a batch: its latest ``time``, and the time and route of
+    all its ``rides`` as 64-bit numbers."""
+    for batch in batches:
+        rides = np.stack([batch[c].to_numpy() for c in ("time", "route")], axis=1)
+        rides = rides[rides[:, 0].argsort(kind="stable")]
+        ends = np.flatnonzero(np.diff(rides[:, 0] // unit, append=np.iinfo(np.int64).max)) + 1
+        together = [r.tobytes() for r in np.split(rides, ends[:-1])] if len(ends) else []
+        yield pa.RecordBatch.from_arrays([pa.array(rides[ends - 1, 0]), pa.array(together, pa.binary())], ["time", "rides"])
+
+
+def unpacked(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every ride of packed rows, as ``time`` and ``route``."""
+    for part in parts:
+        yield pd.DataFrame(np.frombuffer(b"".join(part["rides"]), dtype=np.int64).reshape(-1, 2), columns=["time", "route"])
+
+
 class BlockCounts:
     """The state function of a block: folds rides in, gives the best routes of their windows.
 
@@ -109,17 +127,22 @@ def best_routes(rides: DataFrame, n: int, grid: Grid, windows: Windows, delay_mi
     """
     expires = delay_minutes is not None
     located = in_grid_rides(rides.select("dropoff_datetime", *COORDINATES), grid)
-    if expires:
-        located = located.withWatermark("dropoff_datetime", f"{delay_minutes} minutes")
-    # State functions take times as whole microseconds; the watermark needs the column itself.
-    held = located.select(
-        F.explode(blocks_of(F.col("dropoff_datetime"), windows, single=expires)).alias("start"),
-        route_key(grid).alias("route"),
-        F.unix_micros("dropoff_datetime").alias("time"),
-        *(["dropoff_datetime"] if expires else []),
+    unit = whole_units(windows).slide_minutes * MINUTE_US
+    units = located.select(F.unix_micros("dropoff_datetime").alias("time"), route_key(grid).alias("route")).mapInArrow(
+        lambda batches: packed(batches, unit), "time long, rides binary"
     )
+    units = units.select(F.timestamp_micros("time").alias("latest"), "rides")
+    if expires:
+        units = units.withWatermark("latest", f"{delay_minutes} minutes")
+    # The watermark needs the column of times itself.
+    held = units.select(F.explode(blocks_of(F.col("latest"), windows, single=expires)).alias("start"), "rides", *(["latest"] if expires else []))
     timeout = GroupStateTimeout.EventTimeTimeout if expires else GroupStateTimeout.NoTimeout
-    best = held.groupBy("start").applyInPandasWithState(BlockCounts(n, windows, expires, updates), BEST_ROUTES, BLOCK_STATE, "update", timeout)
+    counts = BlockCounts(n, windows, expires, updates)
+
+    def count(key: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return counts(key, unpacked(parts), state)
+
+    best = held.groupBy("start").applyInPandasWithState(count, BEST_ROUTES, BLOCK_STATE, "update", timeout)
 
     def slot(s: Column) -> Column:
         return F.struct(*route_of_key(s["routes"], grid), s["counts"].alias("ride_count"), F.timestamp_micros(s["latest"]).alias("latest_dropoff"))

@@ -13,6 +13,7 @@ from functools import partial
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from routegrid.session import work_dir
 from routegrid.sources.replay import stage_deliveries, stream_deliveries
 from routegrid.sources.sinks import read_update_lines, read_update_log, write_log_batch
 from routegrid.streaming import live, snapshot
-from routegrid.streaming.counts import BlockCounts
+from routegrid.streaming.counts import BlockCounts, packed, unpacked
 
 START = dt.datetime(2025, 3, 1, 23, 0)
 EPOCH = dt.datetime(1970, 1, 1)
@@ -201,3 +202,12 @@ def test_a_late_ride_gives_only_its_own_route_to_the_snapshot():
     found = [pd.concat(counts((minute * 29,), iter([rides]), state)) for rides in (first, late)]
     assert [[list(r) for r in f["routes"][:1]] for f in found] == [[[7, 8]], [[8]]]
     assert list(found[1]["counts"][0]) == [2]
+
+
+def test_rides_of_a_minute_travel_in_one_row():
+    minute = 60_000_000
+    rides = pa.RecordBatch.from_pydict({"time": [minute + 5, 3, minute + 1, -1, minute + 5], "route": [7, 8, 9, 7, 7]})
+    rows = [r.to_pandas() for r in packed(iter([rides, rides.slice(0, 0)]), minute)]
+    assert [list(r["time"]) for r in rows] == [[-1, 3, minute + 5], []]
+    back = pd.concat(unpacked(iter(rows)))
+    assert back.to_numpy().tolist() == [[-1, 7], [3, 8], [minute + 1, 9], [minute + 5, 7], [minute + 5, 7]]
