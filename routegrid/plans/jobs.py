@@ -332,6 +332,11 @@ def backfill_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams, replayed over the stored tables --------------------------------
 
 
+#: Writes checkpoint files by plain renames. The default also keeps apart several runs that share
+#: a checkpoint, which costs a fifth of a small micro-batch; a replay has one of its own.
+PLAIN_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
+
 def _replay(spark: SparkSession, table: DataFrame, name: str, start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
     """Runs a stream over ``table``, one delivery file per micro-batch, until all are
     consumed. ``start`` takes the stream, an output folder and a checkpoint folder.
@@ -340,9 +345,12 @@ def _replay(spark: SparkSession, table: DataFrame, name: str, start: Callable[[D
     staged = replay.stage_deliveries(table, f"{out}/deliveries")
     stream = replay.stream_deliveries(spark, staged, table.schema)
     # State partitions are fixed at the first start; size them to the cluster.
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
-        query = start(stream, out, f"{out}/checkpoint")
-    query.awaitTermination()
+    settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINTS,
+    }
+    with temporary_settings(spark, settings):
+        start(stream, out, f"{out}/checkpoint").awaitTermination()
     remove_own_folder(spark, staged)
     return out
 

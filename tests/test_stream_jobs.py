@@ -155,6 +155,17 @@ def test_replays_leave_no_copy_of_the_table(spark, tables):
     assert (out / "log").exists() and not (out / "deliveries").exists()
 
 
+def test_a_replay_writes_its_own_checkpoint_by_plain_renames(spark, tables):
+    name, seen = "spark.sql.streaming.checkpointFileManagerClass", []
+
+    def start(*args):
+        seen.append(spark.conf.get(name, None))
+        return live.start_live_leaderboards(*args)
+
+    jobs._replay(spark, spark.read.parquet(f"{tables}/trips.parquet"), "plain", start)
+    assert seen == [jobs.PLAIN_CHECKPOINTS] and spark.conf.get(name, None) is None
+
+
 @pytest.mark.parametrize("start", [partial(live.start_live_leaderboards, text=True), snapshot.start_snapshot])
 def test_a_retried_batch_replaces_its_first_attempt(spark, tables, start):
     out = work_dir(spark, "retried")
