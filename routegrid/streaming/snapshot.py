format_snapshot_lines: publish in as many tasks as the result needs

Symptom: every micro-batch published a few thousand rows in as many tasks and files as the stream has state partitions.
Evidence: over 32 deliveries (0.9 million rides, 6 cores) ranking and text ran 384 tasks, which used 10 CPU seconds and 14 more to load their code.
Fix: publishing is planned adaptively, so its tasks and part files follow the size of the result; the state keeps its fixed partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1304 -> 1048 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.29 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6625 -> 3737 s, shuffle 7.79 -> 7.60 GB, spill 0.30 -> 0.30 GB, read 7.87 -> 7.48 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2057 -> 1334 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.29 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -23,7 +23,7 @@ from routegrid.config import DEFAULT_GRID, DEFAULT_WINDOWS, SNAPSHOT_TOP_N, Grid
 from routegrid.functions.text import ranked_row_line
 from routegrid.operators.ranking import order_results, top_routes
 from routegrid.schema import ROUTE_COLUMNS
-from routegrid.session import path_exists, remove_own_folder
+from routegrid.session import path_exists, remove_own_folder, temporary_settings
 from routegrid.streaming.counts import best_routes
 from routegrid.streaming.markers import read_marker, write_marker
 
@@ -50,6 +50,11 @@ def running_best_routes(
     return best.select("window_start", "window_end", F.inline("routes"))
 
 
+#: A stream plans without adaptive execution, which would change its number of state partitions.
+#: Publishing holds no state, so its tasks and part files can follow the size of the result.
+ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+
+
 class SnapshotPublisher:
     """The ``foreachBatch`` function: re-rank touched windows, publish a new version."""
 
@@ -73,7 +78,8 @@ class SnapshotPublisher:
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
         previous = self._previous(spark, batch_id)
-        self._publish(spark, previous, updated, batch_id)
+        with temporary_settings(spark, ADAPTIVE):
+            self._publish(spark, previous, updated, batch_id)
         self._own_versions.append(batch_id)
         for v in [v for v in self._own_versions if v < batch_id - 1]:
             remove_own_folder(spark, self.version_path(v))

@@ -215,6 +215,11 @@ def test_a_late_ride_gives_only_its_own_route_to_the_snapshot():
     assert list(found[1]["counts"][0]) == [2]
 
 
+def test_a_small_snapshot_is_published_in_one_file(spark, tables):
+    out = Path(jobs._replay(spark, spark.read.parquet(f"{tables}/trips.parquet"), "small", partial(snapshot.start_snapshot, text_path=f"{tables}/text")))
+    assert len([*(out / "published" / "v=3").glob("part-*")]) == len([*Path(tables, "text").glob("part-*")]) == 1
+
+
 def test_rides_of_a_minute_travel_in_one_row():
     minute = 60_000_000
     rides = pa.RecordBatch.from_pydict({"time": [minute + 5, 3, minute + 1, -1, minute + 5], "route": [7, 8, 9, 7, 7]})
