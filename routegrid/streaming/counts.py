format_snapshot_lines: store blocks of counts compressed

Symptom: a few late rides of an old hour fetch and store the counts of its whole block, and these bytes cost more CPU than the rides.
Evidence: Python returned over 30 MB of state for a delivery of 23,000 rides; counting used 19.0 CPU seconds of the JVM over 32 deliveries (6 cores).
Fix: the snapshot's blocks are stored as compressed Arrow streams. The live job's state is as before; a snapshot checkpoint written before must be started anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1304 -> 1048 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.29 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6625 -> 3737 s, shuffle 7.79 -> 7.60 GB, spill 0.30 -> 0.30 GB, read 7.87 -> 7.48 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2057 -> 1334 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.29 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -25,7 +25,8 @@ from routegrid.operators.cells import COORDINATES, in_grid_rides
 from routegrid.operators.time_blocks import MINUTE_US, best_first, blocks_of, numbered_keys, starts_of, window_totals
 from routegrid.operators.windows import whole_units
 
-#: Latest drop-off, packed route and rides of every unit and route, as 64-bit numbers.
+#: Of every unit and route: latest drop-off, packed route and rides, as 64-bit numbers.
+COUNTS = ["latest", "route", "rides"]
 BLOCK_STATE = "counts binary"
 BEST_ROUTES = "start long, routes array<long>, counts array<long>, latest array<long>"
 
@@ -59,6 +60,19 @@ def unpacked(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(np.frombuffer(b"".join(part["rides"]), dtype=np.int64).reshape(-1, 2), columns=["time", "route"])
 
 
+def compressed(units: np.ndarray) -> bytes:
+    """Counts as a compressed Arrow stream."""
+    batch, sink = pa.record_batch(list(units), COUNTS), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def decompressed(state: bytes) -> np.ndarray:
+    """The counts that :func:`compressed` was given."""
+    return np.stack([column.to_numpy() for column in pa.ipc.open_stream(state).read_next_batch()])
+
+
 class BlockCounts:
     """The state function of a block: folds rides in, gives the best routes of their windows.
 
@@ -66,6 +80,10 @@ class BlockCounts:
     are dropped, and the state is freed once the watermark has passed the window's end.
     With ``updates``, the best routes are those among the routes that a batch has rides of,
     with ties; so a few late rides do not add up all others once more.
+
+    One late ride fetches and stores the counts of its whole block, which Spark copies and
+    recodes byte by byte on their way. So blocks are stored compressed. Single windows expire
+    soon and get few late rides; theirs are stored as they are.
     """
 
     def __init__(self, n: int, windows: Windows, expires: bool, updates: bool):
@@ -73,6 +91,13 @@ class BlockCounts:
         self.size = windows.size_minutes * MINUTE_US
         self.unit = None if expires else whole_units(windows).slide_minutes * MINUTE_US
 
+    def known(self, state: GroupState) -> np.ndarray:
+        """The stored counts."""
+        if not state.exists:
+            return np.empty((len(COUNTS), 0), dtype=np.int64)
+        value = state.get[0]
+        return np.frombuffer(value, dtype=np.int64).reshape(len(COUNTS), -1) if self.expires else decompressed(value)
+
     def keep(self, units: np.ndarray, starts: np.ndarray, state: GroupState) -> None:
         """Stores the counts that windows after the watermark hold, until the next one ends."""
         if self.expires:
@@ -81,13 +106,13 @@ class BlockCounts:
             if not units.size:
                 state.remove()
                 return
-        state.update((units.tobytes(),))
+        state.update((units.tobytes() if self.expires else compressed(units),))
         if self.expires:
             state.setTimeoutTimestamp(int(still_open[0] + self.size) // 1000)
 
     def __call__(self, key: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         starts = starts_of(key[0], self.windows, self.expires)
-        known = np.frombuffer(state.get[0] if state.exists else b"", dtype=np.int64).reshape(3, -1)
+        known = self.known(state)
         if state.hasTimedOut:
             self.keep(known, starts, state)
             return

@@ -12,6 +12,7 @@ import re
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
@@ -25,7 +26,7 @@ from routegrid.session import work_dir
 from routegrid.sources.replay import stage_deliveries, stream_deliveries
 from routegrid.sources.sinks import read_update_lines, read_update_log, write_log_batch
 from routegrid.streaming import live, snapshot
-from routegrid.streaming.counts import BlockCounts, packed, unpacked
+from routegrid.streaming.counts import BlockCounts, compressed, decompressed, packed, unpacked
 
 START = dt.datetime(2025, 3, 1, 23, 0)
 EPOCH = dt.datetime(1970, 1, 1)
@@ -215,6 +216,14 @@ def test_a_late_ride_gives_only_its_own_route_to_the_snapshot():
     assert list(found[1]["counts"][0]) == [2]
 
 
+def test_blocks_are_stored_compressed():
+    minutes = np.arange(3000) * 60_000_000
+    counts = np.stack([minutes, minutes % 7, np.ones_like(minutes)])
+    state = compressed(counts)
+    assert len(state) < counts.nbytes / 2 and (decompressed(state) == counts).all()
+    assert decompressed(compressed(counts[:, :0])).shape == (3, 0)
+
+
 def test_a_small_snapshot_is_published_in_one_file(spark, tables):
     out = Path(jobs._replay(spark, spark.read.parquet(f"{tables}/trips.parquet"), "small", partial(snapshot.start_snapshot, text_path=f"{tables}/text")))
     assert len([*(out / "published" / "v=3").glob("part-*")]) == len([*Path(tables, "text").glob("part-*")]) == 1
