driver_shifts: shuffle rides once for hours and for busy time

Symptom: all columns of all rides were scanned and shuffled twice, once to sum up hours and once to find the time under way.
Evidence: on 0.09 GB of rides 861 MB of shuffle was written; a filter on one side only kept Spark from sharing the shuffle.
Fix: rides without length are dropped where rides are split into hours, not by a filter that moves below the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 853 -> 697 s, shuffle 7.86 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 0.85 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1678 -> 1678 MB; at 6 GB of input CPU 4065 -> 3410 s, shuffle 48.31 -> 31.73 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 5.12 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 1678 -> 1678 MB; with hot keys, at 1 GB of input CPU 877 -> 1015 s, shuffle 7.78 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 0.85 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 1678 -> 1678 MB.

@@ -50,7 +50,8 @@ def under_way(rides: DataFrame, key: str) -> DataFrame:
     hour = F.expr("INTERVAL 1 HOUR")
     hours = F.sequence(F.date_trunc("hour", begin), F.date_trunc("hour", end - F.expr("INTERVAL 1 MICROSECOND")), hour)
     # Moved once, before a piece becomes two changes: all that follows is within a key's hour.
-    pieces = rides.where(begin < end).select(key, begin, end, F.explode(hours).alias("hour")).repartition(key, "hour")
+    # A filter would be pushed below the caller's shuffle of rides, which could then not be shared.
+    pieces = rides.select(key, begin, end, F.explode(F.when(begin < end, hours)).alias("hour")).repartition(key, "hour")
     changes = F.inline(
         F.array(
             F.struct(F.greatest(begin, "hour").alias("begin"), F.lit(1).alias("change"), (begin >= F.col("hour")).cast("int").alias("started")),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from helpers import LAT_ROW1, LAT_ROW300, LON_COL1, LON_COL300, ROUTE_A, at, ride, rides_df
 from routegrid.operators import fares, stands, timelines
 from routegrid.schema import DELIVERED_RIDE_SCHEMA
+from routegrid.session import temporary_settings
 from routegrid.sources.rides import read_trips
 
 NW, NE, SW = (LAT_ROW1, LON_COL1), (LAT_ROW1, LON_COL300), (LAT_ROW300, LON_COL1)
@@ -116,3 +117,24 @@ def test_rides_are_moved_once_for_each_side_of_a_shift(spark):
     plan = timelines.driver_shifts(rides_df(spark, [ride(at("00:10"), ROUTE_A)]))._jdf.queryExecution().executedPlan().toString()
     # Rides once for each side, the stretches of a driver's hours, and the sums of the hours.
     assert plan.count("Exchange hashpartitioning(") == 4
+
+
+def test_both_sides_of_a_shift_share_one_shuffle_of_rides(spark):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = timelines.driver_shifts(rides_df(spark, [ride(at("00:10"), ROUTE_A)]))._jdf.queryExecution().executedPlan().toString()
+    # Rides, the stretches of a driver's hours, and the sums of the hours.
+    assert (plan.count("- Exchange hashpartitioning("), plan.count("- ReusedExchange")) == (3, 1)
+
+
+def test_shifts_of_odd_rides(spark):
+    late = _trip(at("22:30"), at("01:15", 2), hack_license="N", fare_amount=2.0)
+    trips = [
+        late,
+        late,  # sent again
+        _trip(at("22:30"), at("22:30"), hack_license="N", fare_amount=3.0),  # no length, in the hour of another
+        _trip(at("03:00", 2), at("03:30", 2), hack_license="N", fare_amount=None),
+        _trip(None, at("03:30"), hack_license="N"),
+    ]
+    (row,) = timelines.driver_shifts(rides_df(spark, trips)).collect()
+    assert tuple(row) == ("N", at("22:30"), at("03:30", 2), 3, 195.0, 5.0)
+    assert timelines.driver_shifts(rides_df(spark, trips[-1:])).count() == 0
