@@ -15,6 +15,7 @@ from routegrid.operators.taxis import empty_moves, join_next
 from routegrid.plans import jobs
 from routegrid.plans.pipelines import frequent_routes, routed_rides
 from routegrid.schema import DELIVERED_RIDE_SCHEMA, TRIP_LINES_SCHEMA
+from routegrid.session import temporary_settings
 from routegrid.sources.rides import read_trips
 
 NW, NE, SW, OFF = (LAT_ROW1, LON_COL1), (LAT_ROW1, LON_COL300), (LAT_ROW300, LON_COL1), (0.0, 0.0)
@@ -46,6 +47,14 @@ def test_empty_moves_by_hand(spark):
     )
 
 
+def test_empty_moves_shuffle_rides_once_for_each_end(spark):
+    trips = rides_df(spark, [_trip("a", at("08:00"), at("08:10"), NW, NE)])
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = empty_moves(trips)._jdf.queryExecution().executedPlan().toString()
+    # Nine without the two that are shared: drop-offs and pick-ups, which are read for hours and for rides.
+    assert (plan.count("- Exchange hashpartitioning("), plan.count("- ReusedExchange")) == (7, 2)
+
+
 def test_next_events_match_a_search(spark):
     random.seed(8)
     start = dt.datetime(2025, 1, 1)
@@ -53,14 +62,14 @@ def test_next_events_match_a_search(spark):
     def times(n, spread):
         return [(random.choice("xyz"), start + dt.timedelta(minutes=random.randrange(spread))) for _ in range(n)]
 
-    rows = times(150, 1500) + times(10, 90) + [(None, start)]
+    rows = times(150, 1500) + times(10, 90) + [(None, start), ("x", None)]
     events = sorted(set(times(40, 2500)))
     got = join_next(
         spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rows)], "id int, taxi string, at timestamp"),
         spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(events)], "taxi string, at timestamp, number int"),
         ["taxi"], "at", "at", "next",
     ).collect()
-    assert len(got) == len(rows) - 1
+    assert len(got) == len(rows) - 2
     for r in got:
         later = [(t, i) for i, (k, t) in enumerate(events) if k == r.taxi and t > r.at]
         assert (r.next and tuple(r.next)) == (min(later) if later else None)
